@@ -23,3 +23,56 @@ def partitioned_roundtrip(spark: SparkSession, folder: str, day: str = "2026-03-
     the filter on the partition column prunes every other folder."""
     table = latest_orders_by_window(spark, folder)
     return table.where(F.col("date") == F.lit(dt.date.fromisoformat(day)))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def audit_outputs(spark: SparkSession, paths: dict[str, str], schemas: dict[str, str]) -> DataFrame:
+    """Each output as 'missing' (no folder), 'unreadable' (fails to read with
+    its schema), 'empty' or 'populated', with its row count, and an overall
+    verdict: 'all' populated, 'some' or 'none'."""
+    rows = []
+    for name, path in paths.items():
+        if not _exists(spark, path):
+            rows.append((name, "missing", None))
+            continue
+        try:
+            n = spark.read.schema(schemas[name]).parquet(path).count()
+        except Exception:
+            rows.append((name, "unreadable", None))
+            continue
+        rows.append((name, "empty" if n == 0 else "populated", n))
+    table = spark.createDataFrame(rows, "output STRING, status STRING, rows BIGINT")
+    populated = sum(1 for r in rows if r[1] == "populated")
+    overall = "all" if populated == len(rows) else ("some" if populated else "none")
+    return table.withColumn("overall", F.lit(overall))
+
+
+def files_by_date(spark: SparkSession, paths: dict[str, str], schemas: dict[str, str]) -> DataFrame:
+    """Data files and rows per date partition of each written table."""
+    from functools import reduce
+
+    parts = []
+    for name, path in paths.items():
+        t = spark.read.schema(schemas[name]).parquet(path)
+        parts.append(t.groupBy("date").agg(F.count_distinct(F.col("_metadata.file_path")).alias("files"),
+                                           F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(name).alias("table"), "date", "files", "rows"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def freshness(spark: SparkSession, paths: dict[str, str], schemas: dict[str, str],
+              watermark: dt.datetime | None) -> DataFrame:
+    """Per output: the newest window end written, the stream's watermark and
+    the lag between them in seconds."""
+    from functools import reduce
+
+    wm = F.lit(watermark).cast("timestamp")
+    parts = [spark.read.schema(schemas[name]).parquet(path).agg(F.max("window_end").alias("last_window_end"))
+             .select(F.lit(name).alias("output"), "last_window_end") for name, path in paths.items()]
+    out = reduce(DataFrame.unionByName, parts).withColumn("watermark", wm)
+    return out.withColumn("lag_s", (F.unix_micros("watermark") - F.unix_micros("last_window_end")) / F.lit(1e6))
