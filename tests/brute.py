@@ -112,3 +112,59 @@ def window_start(t, seconds=300):
     epoch = int(t.timestamp() * 1_000_000) if False else (t - dt.datetime(1970, 1, 1, tzinfo=UTC)) // dt.timedelta(microseconds=1)
     size = seconds * 1_000_000
     return dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(microseconds=epoch - epoch % size)
+
+
+def latest_by_window(kept, seconds=300):
+    out = {}
+    for e in kept:
+        k = (window_start(e["event_time"], seconds), e["order_id"])
+        if k not in out or e["event_time"] > out[k]["event_time"]:
+            out[k] = e
+    return out
+
+
+def value_by_window(kept, key="customer_id", seconds=300):
+    out = {}
+    for e in kept:
+        t = e["event_type"]
+        if t is None or t == "CANCELLED":
+            continue
+        k = (window_start(e["event_time"], seconds), e[key])
+        v = e["price"] * e["quantity"] if e["price"] is not None and e["quantity"] is not None else None
+        if k not in out:
+            out[k] = v
+        elif v is not None:
+            out[k] = v if out[k] is None else out[k] + v
+    return out
+
+
+def cancelled_by_window(kept, seconds=300):
+    out = {}
+    for e in kept:
+        if e["event_type"] == "CANCELLED":
+            k = window_start(e["event_time"], seconds)
+            out[k] = out.get(k, 0) + 1
+    return out
+
+
+def late_events(events, trigger=30, delay=600):
+    """(partition, offset) -> watermark for every late message copy."""
+    timed = [e for e in events if e["event_time"] is not None]
+    epoch = dt.datetime(1970, 1, 1, tzinfo=UTC)
+    def batch(e):
+        return ((e["timestamp"].astimezone(UTC) - epoch) // dt.timedelta(microseconds=1)) // (trigger * 1_000_000)
+    by_batch = {}
+    for e in timed:
+        by_batch.setdefault(batch(e), []).append(e)
+    seen = None
+    late = {}
+    for b in sorted(by_batch):
+        wm = None
+        if seen is not None:
+            wm = seen.replace(microsecond=seen.microsecond // 1000 * 1000) - dt.timedelta(seconds=delay)
+        for e in by_batch[b]:
+            if wm is not None and e["event_time"] <= wm:
+                late[(e["partition"], e["offset"])] = wm
+        m = max(e["event_time"] for e in by_batch[b])
+        seen = m if seen is None or m > seen else seen
+    return late
