@@ -1,21 +1,26 @@
 """DuckDB reference SQL for the batch plans, one ``.sql`` file per query in
 ``eventflow/plans/sql``.  Each statement reads the input tables as views
-named after them; tests compare the Spark plans with it."""
+named after them, after a shared prefix that decodes and deduplicates the
+events; tests compare the Spark plans with it."""
 
 from __future__ import annotations
 
 from importlib import resources
 
+FOLDER = resources.files("eventflow.plans") / "sql"
+
+
+def prefix() -> str:
+    """The shared WITH clause: decoded messages and lines, kept events,
+    windows and the trigger schedule."""
+    return (FOLDER / "_events.sql").read_text()
+
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL text."""
-    folder = resources.files("eventflow.plans") / "sql"
     out = {}
-    if not folder.is_dir():
-        return out
-    prefix = (folder / "_events.sql").read_text() if (folder / "_events.sql").is_file() else ""
-    for item in sorted(folder.iterdir()):
+    for item in sorted(FOLDER.iterdir()):
         name = item.name
         if name.endswith(".sql") and not name.startswith("_"):
-            out[name[:-4]] = prefix + item.read_text()
+            out[name[:-4]] = prefix() + item.read_text()
     return out
