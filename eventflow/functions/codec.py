@@ -116,12 +116,19 @@ def decode_event_fields(text: Column) -> list[Column]:
     return [fields[name] for name in EVENT_COLUMNS]
 
 
+def typed_fields_of(wire: Column) -> list[Column]:
+    """The seven typed fields, in row order, from an already parsed wire
+    struct (see ``wire_struct``)."""
+    fields = dict(zip(EVENT_FIELDS, _typed_fields(wire)))
+    return [fields[name] for name in EVENT_COLUMNS]
+
+
 def decode_event(text: Column) -> Column:
     """The seven typed event fields of a JSON payload, as one struct column."""
     return F.struct(*decode_event_fields(text))
 
 
-def reject_reason(text: Column, blank_reason: str | None = None) -> Column:
+def reject_reason(text: Column, blank_reason: str | None = None, wire: Column | None = None) -> Column:
     """The first validation rule the payload breaks, or NULL when it is valid.
 
     ``empty_payload``: NULL or empty text.  ``malformed``: not a JSON object,
@@ -129,9 +136,10 @@ def reject_reason(text: Column, blank_reason: str | None = None) -> Column:
     seven fields absent or JSON null.  ``bad_event_time``: event_time not an
     ISO-8601 instant.  ``unknown_event_type``: not exactly one of the three
     known types.  With ``blank_reason``, text that is only white space gets
-    that reason instead of ``malformed`` (as archive lines do).
+    that reason instead of ``malformed`` (as archive lines do).  ``wire`` is
+    the payload already parsed by ``wire_struct``, to parse it only once.
     """
-    wire = wire_struct(text)
+    wire = wire_struct(text) if wire is None else wire
     fields = _typed_fields(wire)
     empty = text.isNull() | (F.length(text) == 0)
     malformed = wire.isNull() | wire[_CORRUPT].isNotNull()

@@ -33,8 +33,7 @@ def trace_order_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def validated(log: DataFrame) -> DataFrame:
     """Messages with their decoded fields and reject reason (NULL if valid)."""
-    text = payload_text(F.col("value"))
-    return decode_log(log, "partition", "offset", "timestamp", "value").withColumn("reason", reject_reason(text))
+    return decode_log(log, "partition", "offset", "timestamp", "value", reason="reason")
 
 
 def write_validated(rows: DataFrame, path: str) -> None:

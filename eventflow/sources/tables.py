@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.functions.codec import decode_event_fields, payload_text
+from eventflow.functions.codec import payload_text, reject_reason, typed_fields_of, wire_struct
 from eventflow.session import use_utc
 
 # Message log envelope, as a Kafka source delivers it.
@@ -51,10 +51,38 @@ def checkpoint_offsets(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "checkpoint_offsets", OFFSETS_SCHEMA)
 
 
-def decode_log(log: DataFrame, *keep: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """A batch scan with fewer splits than the session has task slots (a
+    small table in few row groups) is dealt round-robin over all slots, so
+    CPU-heavy decoding uses every core.  Large scans are left as they are."""
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
+def lift_decoded(df: DataFrame, keep: list[str], text, reason: str | None = None,
+                 blank_reason: str | None = None) -> DataFrame:
+    """Decode ``text`` into the seven event fields, parsing each payload once.
+
+    The payload is parsed into one struct column, and the fields are lifted
+    out of it by ``inline``: filters on them then stay above the parse
+    instead of being pushed below it, where they would parse the JSON again.
+    With ``reason``, that column holds the reject reason of each payload,
+    computed from the same parse.
+    """
+    parsed = df.select(*keep, text.alias("_text"), wire_struct(text).alias("_wire"))
+    fields = typed_fields_of(F.col("_wire"))
+    if reason:
+        fields.append(reject_reason(F.col("_text"), blank_reason, F.col("_wire")).alias(reason))
+    return parsed.select(*keep, F.inline(F.array(F.struct(*fields))))
+
+
+def decode_log(log: DataFrame, *keep: str, reason: str | None = None) -> DataFrame:
     """Decode each message's value into the seven event fields, keeping the
-    named envelope columns in front.  Nothing is dropped."""
-    return log.select(*keep, *decode_event_fields(payload_text(F.col("value"))))
+    named envelope columns in front (and, with ``reason``, the reject
+    reason).  Nothing is dropped."""
+    return lift_decoded(spread(log), list(keep), payload_text(F.col("value")), reason)
 
 
 def decoded_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,4 +101,4 @@ def decoded_archive(spark: SparkSession, folder: str) -> DataFrame:
     lines left out."""
     lines = distinct_lines(archive_lines(spark, folder))
     lines = lines.where(F.trim(F.col("line"), F.lit(" \t\r\n")) != "")
-    return lines.select("file_path", "line_number", "modified_at", *decode_event_fields(F.col("line")))
+    return lift_decoded(spread(lines), ["file_path", "line_number", "modified_at"], F.col("line"))

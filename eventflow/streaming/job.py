@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventflow.functions.codec import decode_event_fields, payload_text, reject_reason
 from eventflow.operators.dedupe import dedupe_stream
 from eventflow.plans.orders import cancelled_orders, customer_value, latest_orders
 from eventflow.session import use_utc
+from eventflow.sources.tables import decode_log
 
 WATERMARK_DELAY = "10 minutes"
 WINDOW_SIZE = "5 minutes"
@@ -46,11 +46,7 @@ def decode_stream(messages: DataFrame, keep: Iterable[str] = ("partition", "offs
     events, permissively: a broken payload gives NULL fields and never stops
     the stream.  Extra columns named in ``keep`` are carried along."""
     keep = [c for c in keep if c in messages.columns]
-    text = payload_text(F.col("value"))
-    cols = [*keep, *decode_event_fields(text)]
-    if with_reason:
-        cols.append(reject_reason(text).alias("reason"))
-    return messages.select(*cols)
+    return decode_log(messages, *keep, reason="reason" if with_reason else None)
 
 
 def deduped_events(messages: DataFrame, delay: str = WATERMARK_DELAY, late_before: str | None = None,
