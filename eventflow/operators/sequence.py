@@ -18,9 +18,9 @@ RANGE = 1 << 20
 
 def sequence_gaps(df: DataFrame, group: Sequence[str], seq: str, range_size: int = RANGE) -> DataFrame:
     """Maximal runs of absent values between the least and greatest present
-    ``seq`` of each group: ``gap_start``, ``gap_end`` and ``missing``."""
-    values = df.select(*group, seq).dropDuplicates([*group, seq]).withColumn(
-        "_range", F.floor(F.col(seq) / range_size))
+    ``seq`` of each group: ``gap_start``, ``gap_end`` and ``missing``.
+    Repeated values are harmless: they differ by zero, which is no gap."""
+    values = df.select(*group, seq).withColumn("_range", F.floor(F.col(seq) / range_size))
     inside = Window.partitionBy(*group, "_range").orderBy(seq)
     within = values.select(*group, F.lag(seq).over(inside).alias("_prev"), F.col(seq).alias("_next"))
     bounds = values.groupBy(*group, "_range").agg(F.min(seq).alias("_lo"), F.max(seq).alias("_hi"))

@@ -14,19 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from eventflow.sources.tables import LOG_SCHEMA
 
 
-def kafka_stream(spark: SparkSession, servers: str, topic: str, fail_on_data_loss: bool = False,
-                 max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Subscribe to ``topic`` from the earliest offsets.  With
+def kafka_source_options(servers: str, topic: str, fail_on_data_loss: bool = False,
+                         max_offsets_per_trigger: int | None = None) -> dict[str, str]:
+    """Options of a subscription to ``topic`` from the earliest offsets.  With
     ``fail_on_data_loss`` False, missing offsets are skipped, not errors;
-    ``max_offsets_per_trigger`` caps a backlog's batch size."""
-    reader = (spark.readStream.format("kafka")
-              .option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic)
-              .option("startingOffsets", "earliest")
-              .option("failOnDataLoss", str(fail_on_data_loss).lower()))
+    ``max_offsets_per_trigger`` caps the batch size while a backlog drains."""
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest",
+               "failOnDataLoss": str(fail_on_data_loss).lower()}
     if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    return reader.load().withColumnRenamed("timestampType", "timestamp_type")
+        options["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
+    return options
+
+
+def kafka_stream(spark: SparkSession, servers: str, topic: str, fail_on_data_loss: bool = False,
+                 max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """The topic as a stream of messages in the Kafka record shape."""
+    options = kafka_source_options(servers, topic, fail_on_data_loss, max_offsets_per_trigger)
+    return spark.readStream.format("kafka").options(**options).load().withColumnRenamed(
+        "timestampType", "timestamp_type")
 
 
 def folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
