@@ -213,3 +213,20 @@ __all__ = [
     "cancellation_ratio_by_window", "product_value_by_window", "customer_value_hourly",
     "daily_customer_value", "top_customers_by_day", "customer_order_summary", "order_event_sequence",
 ]
+
+
+def lifecycle_violations(sequenced: DataFrame) -> DataFrame:
+    """Events that break the order lifecycle CREATED -> UPDATED -> CANCELLED:
+    'after_cancel' for any other event following a cancellation, and
+    'created_again' for a CREATED that is not the order's first event."""
+    prev, now = F.col("previous_event_type"), F.col("event_type")
+    violation = (F.when((prev == F.lit("CANCELLED")) & ~F.coalesce(now == F.lit("CANCELLED"), F.lit(False)),
+                        F.lit("after_cancel"))
+                 .when((now == F.lit("CREATED")) & (F.col("seq") > 1), F.lit("created_again")))
+    return sequenced.withColumn("violation", violation).where(F.col("violation").isNotNull()).select(
+        "order_id", "event_time", "event_type", "previous_event_type", "seq", "violation")
+
+
+def order_lifecycle_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept events that break the order lifecycle, with the rule they break."""
+    return lifecycle_violations(order_event_sequence(spark, folder))

@@ -34,7 +34,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def audit_outputs(spark: SparkSession, paths: dict[str, str], schemas: dict[str, str]) -> DataFrame:
     """Each output as 'missing' (no folder), 'unreadable' (fails to read with
     its schema), 'empty' or 'populated', with its row count, and an overall
-    verdict: 'all' populated, 'some' or 'none'."""
+    status: 'all' populated, 'some' or 'none'."""
     rows = []
     for name, path in paths.items():
         if not _exists(spark, path):

@@ -31,6 +31,14 @@ WATERMARK_DELAY = "10 minutes"
 WINDOW_SIZE = "5 minutes"
 TRIGGER_INTERVAL = "30 seconds"
 OUTPUT_NAMES = ("latest_orders", "customer_value", "cancelled_orders")
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB off the JVM heap, for dedupe and
+    window state that outgrows executor memory.  Takes effect for queries
+    started afterwards with a new checkpoint."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 # Builders of the three outputs from deduplicated events.
 AGGREGATES: dict[str, Callable[[DataFrame, str], DataFrame]] = {
@@ -93,8 +101,10 @@ class OrderStreamJob:
     def __init__(self, spark: SparkSession, source: Callable[[], DataFrame], output_root: str,
                  checkpoint_root: str, trigger: dict | None = None, delay: str = WATERMARK_DELAY,
                  size: str = WINDOW_SIZE, late_before: str | None = None,
-                 names: Iterable[str] = OUTPUT_NAMES):
+                 names: Iterable[str] = OUTPUT_NAMES, rocksdb_state: bool = False):
         use_utc(spark)
+        if rocksdb_state:
+            use_rocksdb_state(spark)
         self.spark = spark
         self.source = source
         self.output_root = output_root.rstrip("/")

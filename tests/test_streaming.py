@@ -108,3 +108,22 @@ def test_current_state_upkeep(spark, golden):
     assert current["order_1"] == "CANCELLED" and current["order_2"] == "CANCELLED"
     assert "order_4" not in current and "order_6" not in current and current["order_7"] == "CREATED"
     assert current["flush"] == "CREATED" and None not in current
+
+
+def test_rocksdb_state_provider_runs_the_job(spark, tmp_path):
+    from eventflow.streaming.job import use_rocksdb_state
+
+    previous = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    use_rocksdb_state(spark)
+    try:
+        src = str(tmp_path / "topic")
+        for i, lines in enumerate(DELIVERIES):
+            deliver(spark, src, lines, i)
+        job = OrderStreamJob(spark, lambda: folder_stream(spark, src), str(tmp_path / "out"), str(tmp_path / "ck"),
+                             trigger={"availableNow": True}, names=["cancelled_orders"])
+        job.start().await_all()
+        # One micro-batch holds all three deliveries, so nothing is late and the
+        # 23:50 and 23:55 windows each hold one cancellation.
+        assert read(spark, job, "cancelled_orders").count() == 2
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
