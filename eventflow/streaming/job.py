@@ -75,8 +75,23 @@ def order_outputs(messages: DataFrame, delay: str = WATERMARK_DELAY, size: str =
     return {name: AGGREGATES[name](deduped_events(messages, delay, late_before), size) for name in names}
 
 
+def start_with_partitions(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer``; with ``state_partitions``, its stateful operators get
+    that many partitions.  A query keeps the count of its first start in its
+    checkpoint, so this only matters for a new checkpoint."""
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start_output(rows: DataFrame, name: str, path: str, checkpoint: str, trigger: dict | None = None,
-                 partition_by: str | None = "date") -> StreamingQuery:
+                 partition_by: str | None = "date", state_partitions: int | None = None) -> StreamingQuery:
     """Start an append-only Parquet sink for ``rows`` with its own checkpoint.
 
     ``trigger`` defaults to a 30-second processing-time trigger; pass
@@ -85,7 +100,8 @@ def start_output(rows: DataFrame, name: str, path: str, checkpoint: str, trigger
               .option("path", path).option("checkpointLocation", checkpoint))
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    return writer.trigger(**(trigger or {"processingTime": TRIGGER_INTERVAL})).start()
+    writer = writer.trigger(**(trigger or {"processingTime": TRIGGER_INTERVAL}))
+    return start_with_partitions(writer, rows.sparkSession, state_partitions)
 
 
 class OrderStreamJob:
@@ -101,7 +117,8 @@ class OrderStreamJob:
     def __init__(self, spark: SparkSession, source: Callable[[], DataFrame], output_root: str,
                  checkpoint_root: str, trigger: dict | None = None, delay: str = WATERMARK_DELAY,
                  size: str = WINDOW_SIZE, late_before: str | None = None,
-                 names: Iterable[str] = OUTPUT_NAMES, rocksdb_state: bool = False):
+                 names: Iterable[str] = OUTPUT_NAMES, rocksdb_state: bool = False,
+                 state_partitions: int | None = None):
         use_utc(spark)
         if rocksdb_state:
             use_rocksdb_state(spark)
@@ -112,6 +129,7 @@ class OrderStreamJob:
         self.trigger = trigger
         self.delay, self.size, self.late_before = delay, size, late_before
         self.names = tuple(names)
+        self.state_partitions = state_partitions
         self.queries: dict[str, StreamingQuery] = {}
 
     def path(self, name: str) -> str:
@@ -124,7 +142,7 @@ class OrderStreamJob:
                 continue
             plan = order_outputs(self.source(), self.delay, self.size, self.late_before, [name])[name]
             self.queries[name] = start_output(plan, name, self.path(name), f"{self.checkpoint_root}/{name}",
-                                              self.trigger)
+                                              self.trigger, state_partitions=self.state_partitions)
         return self
 
     def await_any(self, timeout: float | None = None) -> None:

@@ -19,6 +19,7 @@ from eventflow.functions.codec import encode_event
 from eventflow.operators.windows import LATEST_FIELDS, latest_by_key
 from eventflow.plans.state import STATE_COLUMNS, merge_state
 from eventflow.sources.tables import STATE_SCHEMA
+from eventflow.streaming.job import start_with_partitions
 
 CURRENT_SCHEMA_COLUMNS = ("order_id", *LATEST_FIELDS)
 CURRENT_SCHEMA = ("order_id STRING, event_time TIMESTAMP, customer_id STRING, product_id STRING, "
@@ -97,12 +98,13 @@ def state_merge_writer(table: VersionedTable):
     return apply
 
 
-def start_batch_writer(rows: DataFrame, name: str, apply, checkpoint: str,
-                       trigger: dict | None = None, output_mode: str = "append") -> StreamingQuery:
+def start_batch_writer(rows: DataFrame, name: str, apply, checkpoint: str, trigger: dict | None = None,
+                       output_mode: str = "append", state_partitions: int | None = None) -> StreamingQuery:
     """Start a ``foreachBatch`` query with its own checkpoint."""
     writer = (rows.writeStream.queryName(name).outputMode(output_mode).foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"processingTime": "30 seconds"})).start()
+    writer = writer.trigger(**(trigger or {"processingTime": "30 seconds"}))
+    return start_with_partitions(writer, rows.sparkSession, state_partitions)
 
 
 def quarantine_writer(path: str):
@@ -125,7 +127,7 @@ def clean_messages(deduped: DataFrame) -> DataFrame:
 
 def start_publisher(messages: DataFrame, name: str, checkpoint: str, folder: str | None = None,
                     servers: str | None = None, topic: str = "order_events_clean",
-                    trigger: dict | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Publish messages exactly once: to a Kafka topic when ``servers`` is
     given, else to a Parquet folder whose sink log commits each batch once."""
     if servers:
@@ -134,4 +136,5 @@ def start_publisher(messages: DataFrame, name: str, checkpoint: str, folder: str
     else:
         writer = messages.writeStream.format("parquet").option("path", folder)
     writer = writer.queryName(name).outputMode("append").option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"processingTime": "30 seconds"})).start()
+    writer = writer.trigger(**(trigger or {"processingTime": "30 seconds"}))
+    return start_with_partitions(writer, messages.sparkSession, state_partitions)
