@@ -109,7 +109,7 @@ def dedupe(events):
 
 
 def window_start(t, seconds=300):
-    epoch = int(t.timestamp() * 1_000_000) if False else (t - dt.datetime(1970, 1, 1, tzinfo=UTC)) // dt.timedelta(microseconds=1)
+    epoch = (t - dt.datetime(1970, 1, 1, tzinfo=UTC)) // dt.timedelta(microseconds=1)
     size = seconds * 1_000_000
     return dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(microseconds=epoch - epoch % size)
 
