@@ -100,3 +100,14 @@ def test_encode_then_decode_gives_the_same_events(spark, name):
     events = kept_events(spark, folder(name)).select(*EVENT_COLUMNS)
     back = events.select(encode_event().alias("v")).select(*decode_event_fields(F.col("v")))
     assert back.exceptAll(events).count() == 0 and events.exceptAll(back).count() == 0
+
+
+def test_published_messages_decode_to_the_kept_events(spark):
+    from eventflow.plans.publish import publish_order_events
+
+    path = folder("odd")
+    messages = publish_order_events(spark, path)
+    back = messages.select(*decode_event_fields(F.col("value")))
+    events = kept_events(spark, path).select(*EVENT_COLUMNS)
+    assert back.exceptAll(events).count() == 0 and events.exceptAll(back).count() == 0
+    assert messages.where(F.col("value").isNull()).count() == 0

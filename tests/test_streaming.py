@@ -69,11 +69,12 @@ def golden(spark, tmp_path_factory):
         start_batch_writer(deduped_events(folder_stream(spark, src)), "current", current_state_writer(table),
                            str(root / "ck_current"), {"availableNow": True}).awaitTermination()
         counts.append({n: read(spark, job, n).count() for n in job.names})
-    return job, counts, table
+    state_rows = [op["numRowsTotal"] for op in job.queries["latest_orders"].lastProgress["stateOperators"]]
+    return job, counts, table, state_rows
 
 
 def test_windows_after_all_deliveries(spark, golden):
-    job, _, _ = golden
+    job = golden[0]
     latest = {(r["window_start"].strftime("%H:%M"), r["order_id"]): r["event_type"]
               for r in read(spark, job, "latest_orders").collect()}
     assert latest == {("23:50", "order_1"): "UPDATED", ("23:50", "order_2"): "CANCELLED",
@@ -91,19 +92,19 @@ def test_windows_after_all_deliveries(spark, golden):
 
 
 def test_windows_are_written_once_when_closed(golden):
-    _, counts, _ = golden
+    counts = golden[1]
     assert counts[0] == {"latest_orders": 2, "customer_value": 2, "cancelled_orders": 1}
     assert counts[1] == counts[0]
 
 
 def test_restart_with_no_new_input_writes_nothing(spark, golden):
-    job, counts, _ = golden
+    job, counts = golden[0], golden[1]
     job.start().await_all()
     assert {n: read(spark, job, n).count() for n in job.names} == counts[-1]
 
 
 def test_current_state_upkeep(spark, golden):
-    _, _, table = golden
+    table = golden[2]
     current = {r["order_id"]: r["event_type"] for r in table.read().collect()}
     assert current["order_1"] == "CANCELLED" and current["order_2"] == "CANCELLED"
     assert "order_4" not in current and "order_6" not in current and current["order_7"] == "CREATED"
@@ -127,3 +128,9 @@ def test_rocksdb_state_provider_runs_the_job(spark, tmp_path):
         assert read(spark, job, "cancelled_orders").count() == 2
     finally:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
+
+
+def test_state_drains_behind_the_watermark(spark, golden):
+    rows = golden[3]
+    # Only the far-future event is newer than the final watermark: one dedupe key, one open window.
+    assert rows == [1, 1]
