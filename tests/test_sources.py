@@ -25,3 +25,11 @@ def test_empty_dataset_reads_with_its_schema(spark, tmp_path):
     (tmp_path / "empty").mkdir()
     df = read_dataset(spark, path, OUTPUT_SCHEMAS["cancelled_orders"])
     assert df.count() == 0 and df.columns == ["window_start", "window_end", "cancelled_count", "date"]
+
+
+def test_command_line_runs_a_plan(spark, tmp_path):
+    from eventflow.__main__ import main
+
+    out = str(tmp_path / "counts")
+    assert main(["query", "table_row_counts", "--tables", folder("odd"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 4
