@@ -5,16 +5,18 @@ Of several messages with the same key, the first to arrive is kept whole,
 whatever its other fields hold: arrival is ordered by the message create
 time, then partition, then offset.
 
-The batch form is one shuffle on the key followed by a per-key pick.  The key
-includes the event time, so even an order holding a large share of the log
-spreads over many groups; a group is only as large as the number of copies.
+The batch form is one aggregation on the key: the minimum of a struct led by
+the arrival order picks the first copy whole.  It is combinable, so each task
+keeps one row per key before the shuffle, and a payload resent millions of
+times costs one row per task rather than one giant group in one task.  The
+key includes the event time, so a busy order spreads over many groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 EVENT_KEY = ("order_id", "event_time")
@@ -26,8 +28,10 @@ def keep_first(df: DataFrame, key: Sequence[str] = EVENT_KEY,
     """One row per ``key`` (NULL is a key value like any other): the row that
     is least in ``order``.  Repeating or reordering input rows changes
     nothing as long as ``order`` is a total order on distinct rows."""
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
+    rest = [c for c in df.columns if c not in key and c not in order]
+    first = F.min(F.struct(*[F.col(c) for c in (*order, *rest)])).alias("_first")
+    picked = df.groupBy(*[F.col(c) for c in key]).agg(first)
+    return picked.select(*[F.col(c) if c in key else F.col(f"_first.{c}").alias(c) for c in df.columns])
 
 
 def with_event_time(events: DataFrame, time_col: str = "event_time") -> DataFrame:

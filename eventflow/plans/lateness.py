@@ -78,11 +78,11 @@ def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Event keys whose copies carry different payloads, which event type the
     key-only dedupe keeps, and whether a cancellation is lost.
 
-    Rows are shuffled once by the event key; both aggregations below reuse
-    that partitioning."""
+    Both steps are combinable aggregates: copies of one version collapse to
+    one row per task before any shuffle, however often they were resent."""
     key = list(EVENT_KEY)
     payload = ["customer_id", "product_id", "event_type", "quantity", "price"]
-    events = timed_events(spark, folder).repartition(*key)
+    events = timed_events(spark, folder)
     versions = events.groupBy(*key, *payload).agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("_arrival"))
     per_key = versions.groupBy(*key).agg(
         F.count(F.lit(1)).alias("versions"),

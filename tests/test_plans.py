@@ -49,6 +49,7 @@ def test_top_k_is_limited_before_the_shuffle(spark):
     assert "WindowGroupLimit" in _plan(orders.top_customers_by_day(spark, folder("sf0.001")))
 
 
-def test_dedupe_shuffles_once_on_the_event_key(spark):
+def test_dedupe_combines_copies_before_one_shuffle(spark):
     text = _plan(orders.dedupe_order_events(spark, folder("sf0.001")))
     assert text.count("Exchange hashpartitioning(order_id") == 1
+    assert "partial_min" in text
