@@ -174,14 +174,6 @@ def sequence_events(events: DataFrame, key: str = "order_id", time_col: str = "e
     its predecessor, and numbering within a slice is a window over that slice
     alone.  The largest task is then one slice of one key."""
     sliced = events.withColumn("_slice", epoch_floor(F.col(time_col), split_seconds))
-    slices = sliced.groupBy(key, "_slice").agg(
-        F.count(F.lit(1)).alias("_n"), F.max(F.struct(F.col(time_col), F.col(carry))).alias("_last"))
-    by_slice = Window.partitionBy(key).orderBy("_slice")
-    slices = slices.select(
-        key, "_slice",
-        (F.sum("_n").over(by_slice) - F.col("_n")).alias("_before"),
-        F.lag("_last").over(by_slice).alias("_prev"),
-    )
     in_slice = Window.partitionBy(key, "_slice").orderBy(time_col)
     local = sliced.select(
         key, time_col, carry, "_slice",
@@ -189,6 +181,16 @@ def sequence_events(events: DataFrame, key: str = "order_id", time_col: str = "e
         F.lag(F.col(carry)).over(in_slice).alias("_prev_carry"),
         F.lag(F.col(time_col)).over(in_slice).alias("_prev_time"),
     )
+    # The per-slice table is derived from the numbered rows themselves, so
+    # both sides of the join below share one input and one shuffle.
+    slices = local.groupBy(key, "_slice").agg(
+        F.max("_i").alias("_n"), F.max(F.struct(F.col(time_col), F.col(carry))).alias("_last"))
+    by_slice = Window.partitionBy(key).orderBy("_slice")
+    slices = slices.select(
+        key, "_slice",
+        (F.sum("_n").over(by_slice) - F.col("_n")).alias("_before"),
+        F.lag("_last").over(by_slice).alias("_prev"),
+    )
     joined = local.join(slices, [key, "_slice"])
     first = F.col("_i") == 1
     prev_time = F.when(first, F.col(f"_prev.{time_col}")).otherwise(F.col("_prev_time"))
