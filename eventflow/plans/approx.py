@@ -5,6 +5,7 @@ each task sends one small sketch per group through the shuffle."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +52,7 @@ def heavy_keys(events: DataFrame, key: str, share: float = 0.0075) -> DataFrame:
     total is a one-row aggregate joined back.  Counts are exact, which meets
     any error bound on them."""
     counts = events.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("est_events"))
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     total = counts.agg(F.sum("est_events")).first()[0] or 0
     return counts.where(F.col("est_events") >= F.lit(total * share)).select(key, "est_events")
 
