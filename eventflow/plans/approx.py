@@ -49,8 +49,9 @@ def heavy_keys(events: DataFrame, key: str, share: float = 0.0075) -> DataFrame:
 
     Counting per key is a combinable aggregate: each task pre-counts its rows,
     so a key holding a third of the data still sends one row per task.  The
-    total is a one-row aggregate joined back.  Counts are exact, which meets
-    any error bound on them."""
+    counts are kept (memory, then disk) so that the total, a single number,
+    and the filter read them once.  Counts are exact, which meets any error
+    bound on them."""
     counts = events.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("est_events"))
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     total = counts.agg(F.sum("est_events")).first()[0] or 0
