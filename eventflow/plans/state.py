@@ -22,11 +22,16 @@ def merge_state(stored: DataFrame, incoming: DataFrame, run_time: dt.datetime |
     """Upsert ``incoming`` (order_id plus the six state fields) into
     ``stored``: a stored row is replaced only by a strictly later event time,
     and an order new to the state is inserted; replaced and inserted rows get
-    ``updated_at`` = ``run_time``.  One shuffle join on order_id; running it
-    again with the same input changes nothing."""
+    ``updated_at`` = ``run_time``, or the incoming row's own ``updated_at``
+    when it has one.  One shuffle join on order_id; running it again with the
+    same input changes nothing."""
     stamp = F.lit(run_time or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     s = stored.select(*[F.col(c).alias(f"s_{c}") for c in STATE_COLUMNS])
-    i = incoming.select(*[F.col(c).alias(f"i_{c}") for c in ("order_id", *STATE_FIELDS)])
+    if "updated_at" in incoming.columns:
+        stamp = F.col("i_updated_at")
+        i = incoming.select(*[F.col(c).alias(f"i_{c}") for c in STATE_COLUMNS])
+    else:
+        i = incoming.select(*[F.col(c).alias(f"i_{c}") for c in ("order_id", *STATE_FIELDS)])
     j = s.join(i, F.col("s_order_id") == F.col("i_order_id"), "full_outer")
     take_new = F.col("i_order_id").isNotNull() & (
         F.col("s_order_id").isNull() | (F.col("i_event_time") > F.col("s_event_time")))

@@ -3,8 +3,8 @@ into a stored state table, validation with a quarantine table, and
 republishing clean events.
 
 Every writer here is idempotent per batch id: batch N writes only under
-``batch=N`` (overwriting it), computed from versions before N, so a batch that
-is replayed after a failure rewrites the same rows and changes nothing.
+``batch=N`` (overwriting it), so a batch that is replayed after a failure
+rewrites the same rows and changes nothing.
 """
 
 from __future__ import annotations
@@ -26,74 +26,112 @@ CURRENT_SCHEMA = ("order_id STRING, event_time TIMESTAMP, customer_id STRING, pr
                   "event_type STRING, quantity INT, price DOUBLE")
 
 
-class VersionedTable:
-    """A table rewritten once per micro-batch.  Version N lives in
-    ``<path>/batch=<N>``; the current version is the greatest one whose write
-    committed.  An optional ``seed`` table stands in for the version before
-    the first batch."""
+class ChangeLogTable:
+    """A keyed state table kept merge-on-read, so that each micro-batch
+    writes only what it changes.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, seed: str | None = None):
+    Batch N writes its changed rows under ``<path>/changes/batch=<N>``,
+    overwriting that folder, so a replayed batch writes the same rows.  Every
+    ``compact_every`` batches the whole state is also written under
+    ``<path>/snapshots/batch=<N>``.  Reading takes the newest committed
+    snapshot (or the ``seed`` table) and the changes after it, and ``combine``
+    folds them into one row per key.  Writes per batch grow with the batch,
+    the state is rewritten only at compaction.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine, seed: str | None = None,
+                 compact_every: int = 100):
         self.spark, self.path, self.schema, self.seed = spark, path.rstrip("/"), schema, seed
+        self.combine, self.compact_every = combine, compact_every
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def versions(self) -> list[int]:
-        """Committed versions, in order."""
-        p, fs = self._fs()
-        if not fs.exists(p):
+    def _committed(self, kind: str) -> list[int]:
+        fs = self._fs()
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{kind}")
+        if not fs.exists(root):
             return []
         out = []
-        for status in fs.listStatus(p):
+        for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("batch=") and fs.exists(
-                    status.getPath().suffix("/_SUCCESS")):
+            if status.isDirectory() and name.startswith("batch=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
                 out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The latest version (before batch ``before``), or the seed."""
-        versions = [v for v in self.versions() if before is None or v < before]
-        if versions:
-            return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch={versions[-1]}")
+    def _base(self, before: int | None) -> tuple[DataFrame | None, int]:
+        """The newest snapshot taken before batch ``before``, or the seed."""
+        snaps = [b for b in self._committed("snapshots") if before is None or b < before]
+        if snaps:
+            return self.spark.read.schema(self.schema).parquet(f"{self.path}/snapshots/batch={snaps[-1]}"), snaps[-1]
         if self.seed is not None:
-            return self.spark.read.schema(self.schema).parquet(self.seed)
-        return None
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-
-
-def current_state_writer(table: VersionedTable):
-    """foreachBatch function keeping the newest event per order."""
+            return self.spark.read.schema(self.schema).parquet(self.seed), -1
+        return None, -1
+
+    def read(self, through: int | None = None) -> DataFrame:
+        """The state after batch ``through`` (after every batch, if None)."""
+        base, since = self._base(None if through is None else through + 1)
+        return self._fold(base, since, through)
+
+    def _fold(self, base: DataFrame | None, since: int, through: int | None) -> DataFrame:
+        batches = [b for b in self._committed("changes") if b > since and (through is None or b <= through)]
+        changes = None
+        if batches:
+            changes = self.spark.read.schema(self.schema).parquet(
+                *[f"{self.path}/changes/batch={b}" for b in batches])
+        if changes is None:
+            return base if base is not None else self.spark.createDataFrame([], self.schema)
+        return self.combine(base, changes)
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        """Record batch ``batch_id``'s changed rows; compact when due."""
+        changes.write.mode("overwrite").parquet(f"{self.path}/changes/batch={batch_id}")
+        if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+            base, since = self._base(batch_id)
+            state = self._fold(base, since, batch_id)
+            state.write.mode("overwrite").parquet(f"{self.path}/snapshots/batch={batch_id}")
+
+
+def newest_per_order(base: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Fold current-order rows: the newest event per order wins."""
+    rows = changes if base is None else base.unionByName(changes)
+    return latest_by_key(rows, "order_id").select(*CURRENT_SCHEMA_COLUMNS)
+
+
+def merged_state(base: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Fold stored-state rows: a change replaces the stored row only with a
+    strictly later event time; among changes the newest event wins."""
+    newest = changes.groupBy("order_id").agg(F.max(F.struct("event_time", *[c for c in STATE_COLUMNS if c not in (
+        "order_id", "event_time")])).alias("_n")).select("order_id", *[F.col(f"_n.{c}").alias(c) for c in STATE_COLUMNS
+                                                                     if c != "order_id"])
+    if base is None:
+        return newest.select(*STATE_COLUMNS)
+    return merge_state(base, newest).select(*STATE_COLUMNS)
+
+
+def current_state_writer(table: ChangeLogTable):
+    """foreachBatch function recording each batch's newest event per order."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        incoming = latest_by_key(batch, "order_id")
-        previous = table.read(before=batch_id)
-        rows = incoming if previous is None else latest_by_key(previous.unionByName(incoming), "order_id")
-        table.write(rows.select(*CURRENT_SCHEMA_COLUMNS), batch_id)
+        table.write(latest_by_key(batch, "order_id").select(*CURRENT_SCHEMA_COLUMNS), batch_id)
 
     return apply
 
 
-
-def state_merge_writer(table: VersionedTable):
-    """foreachBatch function merging each batch's newest event per order into
-    a stored state table; a stored row is replaced only by a strictly later
-    event time.  ``updated_at`` is the newest message create time of the
-    batch, so a replayed batch writes the same stamp."""
+def state_merge_writer(table: ChangeLogTable):
+    """foreachBatch function recording each batch's newest event per order
+    for a merge into a stored state table.  ``updated_at`` is the newest
+    message create time of the batch, so a replayed batch writes the same
+    stamp."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.where(F.col("order_id").isNotNull())
-        stamp_row = keyed.agg(F.max("timestamp")).first()
-        stamp = stamp_row[0] if stamp_row and stamp_row[0] else dt.datetime.now(dt.timezone.utc)
-        incoming = latest_by_key(keyed, "order_id")
-        previous = table.read(before=batch_id)
-        if previous is None:
-            previous = batch.sparkSession.createDataFrame([], STATE_SCHEMA)
-        table.write(merge_state(previous, incoming, stamp).select(*STATE_COLUMNS), batch_id)
+        stamp = keyed.agg(F.max("timestamp")).first()[0] or dt.datetime.now(dt.timezone.utc)
+        changes = latest_by_key(keyed, "order_id").withColumn("updated_at", F.lit(stamp).cast("timestamp"))
+        table.write(changes.select(*STATE_COLUMNS), batch_id)
 
     return apply
 

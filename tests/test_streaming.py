@@ -11,7 +11,13 @@ from eventflow.sources.files import OUTPUT_SCHEMAS
 from eventflow.sources.kafka import folder_stream
 from eventflow.sources.tables import LOG_SCHEMA
 from eventflow.streaming.job import OrderStreamJob, deduped_events
-from eventflow.streaming.upkeep import CURRENT_SCHEMA, VersionedTable, current_state_writer, start_batch_writer
+from eventflow.streaming.upkeep import (
+    CURRENT_SCHEMA,
+    ChangeLogTable,
+    current_state_writer,
+    newest_per_order,
+    start_batch_writer,
+)
 
 
 def ev(order, cust, prod, etype, qty, price, time, drop=()):
@@ -61,7 +67,7 @@ def golden(spark, tmp_path_factory):
     src = str(root / "topic")
     job = OrderStreamJob(spark, lambda: folder_stream(spark, src), str(root / "out"), str(root / "ck"),
                          trigger={"availableNow": True})
-    table = VersionedTable(spark, str(root / "current"), CURRENT_SCHEMA)
+    table = ChangeLogTable(spark, str(root / "current"), CURRENT_SCHEMA, newest_per_order, compact_every=2)
     counts = []
     for i, lines in enumerate(DELIVERIES):
         deliver(spark, src, lines, i)
@@ -134,3 +140,28 @@ def test_state_drains_behind_the_watermark(spark, golden):
     rows = golden[3]
     # Only the far-future event is newer than the final watermark: one dedupe key, one open window.
     assert rows == [1, 1]
+
+
+def test_change_log_compaction_and_replay(spark, tmp_path):
+    from eventflow.plans.state import STATE_COLUMNS
+    from eventflow.sources.tables import STATE_SCHEMA
+    from eventflow.streaming.upkeep import merged_state
+
+    t0 = dt.datetime(2024, 1, 1)
+    seed = str(tmp_path / "seed")
+    spark.createDataFrame([("a", "c", "p", "CREATED", 1, 1.0, t0, t0), ("b", "c", "p", "CREATED", 1, 1.0, t0, t0)],
+                          STATE_SCHEMA).write.parquet(seed)
+    table = ChangeLogTable(spark, str(tmp_path / "state"), STATE_SCHEMA, merged_state, seed=seed, compact_every=2)
+
+    def batch(rows):
+        return spark.createDataFrame(rows, STATE_SCHEMA)
+
+    late = t0 + dt.timedelta(hours=1)
+    table.write(batch([("a", "c", "p", "UPDATED", 2, 1.0, late, late)]), 0)
+    table.write(batch([("b", "c", "p", "CANCELLED", 1, 1.0, t0 - dt.timedelta(hours=1), late)]), 1)
+    table.write(batch([("b", "c", "p", "CANCELLED", 1, 1.0, t0 - dt.timedelta(hours=1), late)]), 1)
+    table.write(batch([("n", "c", "p", "CREATED", 1, 1.0, late, late)]), 2)
+    got = {r["order_id"]: (r["event_type"], r["updated_at"]) for r in table.read().collect()}
+    assert got == {"a": ("UPDATED", late), "b": ("CREATED", t0), "n": ("CREATED", late)}
+    assert [c for c in table.read().columns] == list(STATE_COLUMNS)
+    assert {r["order_id"] for r in table.read(through=0).collect()} == {"a", "b"}
