@@ -64,3 +64,22 @@ def dedupe_stream(events: DataFrame, delay: str = "10 minutes",
     if late_before is not None:
         events = events.where(F.col(late_before).isNull() | (F.col(time_col) > F.col(late_before)))
     return events.withWatermark(time_col, delay).dropDuplicates(list(key))
+
+
+def first_arrival_stream(events: DataFrame, delay: str = "10 minutes", key: Sequence[str] = EVENT_KEY,
+                         order: Sequence[str] = ARRIVAL_ORDER, late_before: str | None = None) -> DataFrame:
+    """Streaming dedupe that keeps the first copy to arrive, exactly.
+
+    The same combinable aggregate as the batch dedupe, under a watermark:
+    rows at or before the watermark are dropped as late, copies are combined
+    in each task before the state shuffle, and the minimum of a struct led
+    by the arrival order picks the first copy whatever the task layout.  A
+    key is emitted once, when the watermark passes its event time, so this
+    feeds windowed aggregates in append mode (which wait for the watermark
+    anyway); ``dedupe_stream`` is the form that emits rows at once."""
+    time_col = key[-1]
+    events = with_event_time(events, time_col)
+    if late_before is not None:
+        events = events.where(F.col(late_before).isNull() | (F.col(time_col) > F.col(late_before)))
+        events = events.drop(late_before)
+    return keep_first(events.withWatermark(time_col, delay), key, order)

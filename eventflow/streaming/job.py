@@ -5,9 +5,13 @@ source by itself: an output that fails or lags changes no other output's
 rows, and each recovers from its checkpoint alone.  Per output the plan is
 
     decode -> drop rows without event time -> [drop rows late for their
-    trigger] -> watermark -> dropDuplicates(order_id, event_time)
+    trigger] -> watermark -> dedupe on (order_id, event_time), first arrival
     -> windowed aggregate -> append-only Parquet partitioned by date
 
+The dedupe feeding the windows is a combinable aggregate (the first copy by
+create time, partition and offset), chained with the window aggregate; it is
+exact whatever the task layout and combines resent copies before shuffling.
+
 Append mode emits a window once, when the watermark passes its end, so every
 written row is final.  The Parquet sink's metadata log and the checkpoint make
 each micro-batch commit exactly once: a restart resumes from saved offsets
@@ -22,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventflow.operators.dedupe import dedupe_stream
+from eventflow.operators.dedupe import dedupe_stream, first_arrival_stream
 from eventflow.plans.orders import cancelled_orders, customer_value, latest_orders
 from eventflow.session import use_utc
 from eventflow.sources.tables import decode_log
@@ -69,10 +73,21 @@ def deduped_events(messages: DataFrame, delay: str = WATERMARK_DELAY, late_befor
     return dedupe_stream(events, delay, late_before=late_before)
 
 
+def first_arrivals(messages: DataFrame, delay: str = WATERMARK_DELAY, late_before: str | None = None) -> DataFrame:
+    """Decoded on-time events, one per (order_id, event_time): the first
+    copy to arrive, emitted once the watermark passes its event time."""
+    keep = ["partition", "offset", "timestamp"]
+    if late_before and late_before in messages.columns:
+        keep.append(late_before)
+    else:
+        late_before = None
+    return first_arrival_stream(decode_stream(messages, keep), delay, late_before=late_before)
+
+
 def order_outputs(messages: DataFrame, delay: str = WATERMARK_DELAY, size: str = WINDOW_SIZE,
                   late_before: str | None = None, names: Iterable[str] = OUTPUT_NAMES) -> dict[str, DataFrame]:
     """The streaming plans of the windowed outputs over a message stream."""
-    return {name: AGGREGATES[name](deduped_events(messages, delay, late_before), size) for name in names}
+    return {name: AGGREGATES[name](first_arrivals(messages, delay, late_before), size) for name in names}
 
 
 def start_with_partitions(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
