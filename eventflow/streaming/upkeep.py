@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 from eventflow.functions.codec import encode_event
 from eventflow.operators.windows import LATEST_FIELDS, latest_by_key
 from eventflow.plans.state import STATE_COLUMNS, merge_state
-from eventflow.sources.tables import STATE_SCHEMA
 from eventflow.streaming.job import start_with_partitions
 
 CURRENT_SCHEMA_COLUMNS = ("order_id", *LATEST_FIELDS)
@@ -104,9 +103,9 @@ def newest_per_order(base: DataFrame | None, changes: DataFrame) -> DataFrame:
 def merged_state(base: DataFrame | None, changes: DataFrame) -> DataFrame:
     """Fold stored-state rows: a change replaces the stored row only with a
     strictly later event time; among changes the newest event wins."""
-    newest = changes.groupBy("order_id").agg(F.max(F.struct("event_time", *[c for c in STATE_COLUMNS if c not in (
-        "order_id", "event_time")])).alias("_n")).select("order_id", *[F.col(f"_n.{c}").alias(c) for c in STATE_COLUMNS
-                                                                     if c != "order_id"])
+    fields = [c for c in STATE_COLUMNS if c not in ("order_id", "event_time")]
+    newest = changes.groupBy("order_id").agg(F.max(F.struct("event_time", *fields)).alias("_n"))
+    newest = newest.select("order_id", "_n.event_time", *[F.col(f"_n.{c}").alias(c) for c in fields])
     if base is None:
         return newest.select(*STATE_COLUMNS)
     return merge_state(base, newest).select(*STATE_COLUMNS)
