@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventflow.operators.dedupe import dedupe_stream, first_arrival_stream
+from eventflow.operators.dedupe import ARRIVAL_ORDER, dedupe_stream, first_arrival_stream
 from eventflow.plans.orders import cancelled_orders, customer_value, latest_orders
 from eventflow.session import use_utc
 from eventflow.sources.tables import decode_log
@@ -44,6 +44,13 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     started afterwards with a new checkpoint."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
+# Event fields each output reads; its dedupe state keeps only these.
+FIELDS_USED = {
+    "latest_orders": ("customer_id", "product_id", "event_type", "quantity", "price"),
+    "customer_value": ("customer_id", "event_type", "quantity", "price"),
+    "cancelled_orders": ("event_type",),
+}
+
 # Builders of the three outputs from deduplicated events.
 AGGREGATES: dict[str, Callable[[DataFrame, str], DataFrame]] = {
     "latest_orders": latest_orders,
@@ -73,21 +80,26 @@ def deduped_events(messages: DataFrame, delay: str = WATERMARK_DELAY, late_befor
     return dedupe_stream(events, delay, late_before=late_before)
 
 
-def first_arrivals(messages: DataFrame, delay: str = WATERMARK_DELAY, late_before: str | None = None) -> DataFrame:
+def first_arrivals(messages: DataFrame, delay: str = WATERMARK_DELAY, late_before: str | None = None,
+                   fields: Iterable[str] = FIELDS_USED["latest_orders"]) -> DataFrame:
     """Decoded on-time events, one per (order_id, event_time): the first
-    copy to arrive, emitted once the watermark passes its event time."""
+    copy to arrive, emitted once the watermark passes its event time.  Only
+    ``fields`` are kept with each event, which keeps the dedupe state small."""
     keep = ["partition", "offset", "timestamp"]
     if late_before and late_before in messages.columns:
         keep.append(late_before)
     else:
         late_before = None
-    return first_arrival_stream(decode_stream(messages, keep), delay, late_before=late_before)
+    events = decode_stream(messages, keep).select("order_id", "event_time", *ARRIVAL_ORDER, *fields,
+                                                  *([late_before] if late_before else []))
+    return first_arrival_stream(events, delay, late_before=late_before)
 
 
 def order_outputs(messages: DataFrame, delay: str = WATERMARK_DELAY, size: str = WINDOW_SIZE,
                   late_before: str | None = None, names: Iterable[str] = OUTPUT_NAMES) -> dict[str, DataFrame]:
     """The streaming plans of the windowed outputs over a message stream."""
-    return {name: AGGREGATES[name](first_arrivals(messages, delay, late_before), size) for name in names}
+    return {name: AGGREGATES[name](first_arrivals(messages, delay, late_before, FIELDS_USED[name]), size)
+            for name in names}
 
 
 def start_with_partitions(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
