@@ -1,4 +1,3 @@
-import datetime as dt
 
 from conftest import folder
 from eventflow.sources.files import OUTPUT_SCHEMAS, read_dataset

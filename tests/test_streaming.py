@@ -5,7 +5,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventflow.sources.files import OUTPUT_SCHEMAS
 from eventflow.sources.kafka import folder_stream
