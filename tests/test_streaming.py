@@ -165,3 +165,17 @@ def test_change_log_compaction_and_replay(spark, tmp_path):
     assert got == {"a": ("UPDATED", late), "b": ("CREATED", t0), "n": ("CREATED", late)}
     assert [c for c in table.read().columns] == list(STATE_COLUMNS)
     assert {r["order_id"] for r in table.read(through=0).collect()} == {"a", "b"}
+
+
+def test_command_line_stream_from_a_folder(spark, tmp_path):
+    from eventflow.__main__ import main
+
+    src = str(tmp_path / "topic")
+    for i, lines in enumerate(DELIVERIES):
+        deliver(spark, src, lines, i)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    assert main(["stream", "--folder", src, "--output", out, "--checkpoints", ck, "--available-now"]) == 0
+    counts = {n: spark.read.schema(OUTPUT_SCHEMAS[n]).parquet(f"{out}/{n}").count() for n in OUTPUT_SCHEMAS}
+    # One run over all deliveries: nothing is late, and the far-future event closes every earlier window.
+    assert counts == {"latest_orders": 11, "customer_value": 6, "cancelled_orders": 2}
+    assert main(["audit", "--output", out]) == 0
