@@ -20,6 +20,7 @@ def _incoming(spark, rows):
 
 
 def test_merge_rules(spark):
+    # Made-up stored rows and incoming events covering each merge rule.
     stored = _state(spark, [
         ("a", "c", "p", "CREATED", 1, 1.0, T0, T0),
         ("b", "c", "p", "CREATED", 1, 1.0, T0, T0),
