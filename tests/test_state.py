@@ -73,3 +73,22 @@ def test_resume_positions(spark):
     for r in got:
         n = log.where((F.col("partition") == r["partition"]) & (F.col("offset") >= r["next_offset"])).count()
         assert n == r["remaining"]
+
+
+def test_resume_positions_on_made_up_offsets(spark, monkeypatch):
+    # Made-up offset log: query q1 committed partitions 0 and 2; partition 1 exists only in the log,
+    # partition 2 only in the offset log.
+    t = dt.datetime(2024, 1, 1)
+    offsets = spark.createDataFrame(
+        [("q1", 0, "t", 0, 12, t), ("q1", 1, "t", 0, 15, t), ("q1", 0, "t", 2, 40, t), ("q2", 0, "t", 0, 11, t)],
+        "query_name string, batch_id bigint, topic string, partition int, end_offset bigint, committed_at timestamp")
+    log = spark.createDataFrame([(0, o) for o in range(10, 20)] + [(1, o) for o in (5, 6, 9)],
+                                "partition int, offset bigint")
+    monkeypatch.setattr(state, "checkpoint_offsets", lambda spark, folder: offsets)
+    monkeypatch.setattr(state, "order_log", lambda spark, folder: log)
+    got = {(r["query_name"], r["partition"]): (r["last_batch_id"], r["next_offset"], r["remaining"])
+           for r in state.resume_positions(spark, "unused").collect()}
+    assert got == {
+        ("q1", 0): (1, 15, 5), ("q1", 1): (None, 5, 3), ("q1", 2): (0, 40, 0),
+        ("q2", 0): (0, 11, 9), ("q2", 1): (None, 5, 3), ("q2", 2): (None, None, 0),
+    }
