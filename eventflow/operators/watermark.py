@@ -27,9 +27,10 @@ BLOCK = 2880  # trigger intervals per prefix-scan block (a day of 30-second trig
 def batch_schedule(messages: DataFrame, trigger_seconds: int = 30, delay_seconds: int = 600,
                    time_col: str = "event_time", arrival_col: str = "timestamp") -> DataFrame:
     """One row per trigger batch holding a message: ``batch``, ``messages``,
-    ``events`` (messages with an event time), ``max_event_time`` and
-    ``watermark``, the watermark in force during the batch (NULL before any
-    event has been seen)."""
+    ``events`` (messages with an event time), ``max_event_time``, ``seen``
+    (the newest event time of earlier batches, cut to milliseconds) and
+    ``watermark``, the watermark in force during the batch (``seen`` minus
+    the delay; NULL before any event has been seen)."""
     per_batch = messages.groupBy(arrival_batch(F.col(arrival_col), trigger_seconds).alias("batch")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.col(time_col)).alias("events"),
@@ -40,10 +41,10 @@ def batch_schedule(messages: DataFrame, trigger_seconds: int = 30, delay_seconds
     blocks = per_batch.groupBy("_block").agg(F.max("max_event_time").alias("_block_max"))
     earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("_block", F.max("_block_max").over(earlier_blocks).alias("_before_block"))
-    seen = F.greatest(F.col("_prefix"), F.col("_before_block"))
-    watermark = cut_to_millis(seen) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+    seen = cut_to_millis(F.greatest(F.col("_prefix"), F.col("_before_block")))
+    watermark = seen - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
     return per_batch.join(blocks, "_block").select(
-        "batch", "messages", "events", "max_event_time", watermark.alias("watermark"))
+        "batch", "messages", "events", "max_event_time", seen.alias("seen"), watermark.alias("watermark"))
 
 
 def with_arrival_watermark(events: DataFrame, trigger_seconds: int = 30, delay_seconds: int = 600,

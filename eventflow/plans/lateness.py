@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.codec import CANCELLED
-from eventflow.functions.time import seconds_between, utc_date
+from eventflow.functions.time import arrival_batch, seconds_between, utc_date
 from eventflow.operators.dedupe import ARRIVAL_ORDER, EVENT_KEY, with_event_time
 from eventflow.operators.joins import broadcast_checked
 from eventflow.operators.watermark import batch_schedule, batch_start, with_arrival_watermark
@@ -93,3 +93,21 @@ def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     lost = F.col("_any_cancel") & ~F.coalesce(kept_type == F.lit(CANCELLED), F.lit(False))
     return per_key.where(F.col("versions") >= 2).select(
         *key, "versions", kept_type.alias("kept_event_type"), lost.alias("lost_cancellation"))
+
+
+def watermark_delay_sweep(spark: SparkSession, folder: str,
+                          delays_s: tuple[int, ...] = (60, 120, 300, 600, 1200, 1800)) -> DataFrame:
+    """For each candidate watermark delay, how many events 30-second
+    triggers would drop as late and their share of all events, to choose
+    the delay.  One join of the events with the trigger schedule and one
+    aggregate answer every candidate at once."""
+    events = timed_events(spark, folder).select("timestamp", "event_time")
+    schedule = broadcast_checked(batch_schedule(events, TRIGGER_SECONDS, DELAY_SECONDS).select("batch", "seen"))
+    tagged = events.withColumn("batch", arrival_batch(F.col("timestamp"), TRIGGER_SECONDS)).join(schedule, "batch")
+    counts = tagged.agg(F.count(F.lit(1)).alias("_events"), *[
+        F.count(F.when(F.col("event_time") <= F.col("seen") - F.expr(f"INTERVAL {d} SECONDS"), F.lit(1))).alias(f"d{d}")
+        for d in delays_s])
+    rows = counts.select("_events", F.explode(F.array(*[
+        F.struct(F.lit(d).alias("delay_s"), F.col(f"d{d}").alias("late_events")) for d in delays_s])).alias("_d"))
+    return rows.select(F.col("_d.delay_s").cast("int").alias("delay_s"), F.col("_d.late_events").alias("late_events"),
+                       (F.col("_d.late_events") / F.col("_events")).cast("double").alias("late_share"))

@@ -72,3 +72,11 @@ def test_conflicting_duplicates_on_made_up_rows(spark):
     finally:
         L.timed_events = original
     assert got == {"k1": (2, "CREATED", True), None: (2, "UPDATED", False)}
+
+
+def test_delay_sweep_agrees_with_late_events(spark):
+    path = folder("sf0.01")
+    sweep = {r["delay_s"]: r["late_events"] for r in lateness.watermark_delay_sweep(spark, path).collect()}
+    assert sweep[600] == lateness.late_events(spark, path).count()
+    delays = sorted(sweep)
+    assert [sweep[d] for d in delays] == sorted((sweep[d] for d in delays), reverse=True)
