@@ -232,3 +232,19 @@ def lifecycle_violations(sequenced: DataFrame) -> DataFrame:
 def order_lifecycle_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Kept events that break the order lifecycle, with the rule they break."""
     return lifecycle_violations(order_event_sequence(spark, folder))
+
+
+def cancellation_latency_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day of an order's first cancellation: how many orders were
+    cancelled, and the least, mean and greatest seconds from the order's
+    first event to that cancellation.  Per-order minima are combinable, so a
+    busy order costs one partial row per task."""
+    events = kept_events(spark, folder).where(F.col("order_id").isNotNull())
+    per_order = events.groupBy("order_id").agg(
+        F.min("event_time").alias("_first"),
+        F.min(F.when(is_cancellation(), F.col("event_time"))).alias("_cancel"))
+    cancelled = per_order.where(F.col("_cancel").isNotNull()).withColumn(
+        "_latency", seconds_between(F.col("_cancel"), F.col("_first")))
+    return cancelled.groupBy(utc_date(F.col("_cancel")).alias("date")).agg(
+        F.count(F.lit(1)).alias("cancelled_orders"), F.min("_latency").alias("min_latency_s"),
+        F.avg("_latency").alias("avg_latency_s"), F.max("_latency").alias("max_latency_s"))

@@ -13,7 +13,7 @@ PLANS = [
     orders.product_value_by_window, orders.customer_value_hourly, orders.daily_customer_value,
     orders.top_customers_by_day, orders.customer_order_summary, orders.order_event_sequence,
     lateness.arrival_delay_stats, lateness.future_events, lateness.conflicting_duplicates,
-    lateness.watermark_delay_sweep, orders.order_lifecycle_violations,
+    lateness.watermark_delay_sweep, orders.order_lifecycle_violations, orders.cancellation_latency_by_day,
     log.partition_offset_ranges, log.offset_gaps, log.ingest_rate_by_minute, log.resend_counts,
     approx.approx_distinct_orders_by_window, approx.approx_order_value_percentiles,
     state.order_state_changes, archive.parse_archived_lines, archive.duplicate_archive_files,
