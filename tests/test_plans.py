@@ -1,5 +1,6 @@
-"""Physical plan checks: no Python evaluation anywhere, filters and columns
-reach the scans, date filters prune folders, top-k keeps rows per task."""
+"""Physical plan checks: no Python evaluation and no cross joins anywhere,
+columns are pruned at the scans, date filters prune folders, top-k keeps rows
+per task, and dedupe combines copies before its one shuffle."""
 
 import pytest
 
@@ -25,9 +26,10 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("plan", PLANS, ids=lambda p: p.__name__)
-def test_no_python_in_plan(spark, plan):
+def test_no_python_or_cross_join_in_plan(spark, plan):
     text = _plan(plan(spark, folder("sf0.001")))
-    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
+    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF",
+                 "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in text
 
 
