@@ -40,7 +40,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs and checkpoints")
     root = tempfile.mkdtemp(prefix="eventflow-")
     sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
