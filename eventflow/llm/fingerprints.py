@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 #: Cells of a sketch: three groups of eight.
 CELLS = 24
-#: Lines longer than this are cut where sentences end.
-LONG_LINE = 400
-#: Differing digests that each further sketch is meant for, in turn.
-PER_SKETCH = (8, 3)
+#: Lines longer than this are cut where a sentence starts with one of a few
+#: letters: text alone decides, so an edit moves no cut but those it touches.
+LONG_LINE = 200
+CUT = "(?<=[.!?]) (?=[A-EÀ-Ý])"
+#: Digests that each further sketch is meant for.
+PER_SKETCH = 6
 #: Paragraphs of two versions above which no further sketches are tried.
 MOST_SKETCHED = 4096
 
@@ -30,7 +32,7 @@ def paragraph_digests(text: Column) -> Column:
     """Sorted 64-bit digests of the paragraphs of a text that is not null;
     the n-th copy of a paragraph differs from the others."""
     cut = F.flatten(F.transform(F.split(text, "\n"), lambda line: F.when(
-        F.char_length(line) <= LONG_LINE, F.array(line)).otherwise(F.split(line, "(?<=[.!?]) "))))
+        F.char_length(line) <= LONG_LINE, F.array(line)).otherwise(F.split(line, CUT))))
     digests = F.sort_array(F.transform(F.array_remove(cut, ""), lambda part: F.xxhash64(part)))
 
     def numbered(all_: Column) -> Column:
@@ -88,23 +90,34 @@ def peeled(cells: Column) -> Column:
         ~F.exists(end["cells"], lambda c: (c["digests"] != 0) | (c["checks"] != 0)), end["found"]))
 
 
-def _part(digests: Column, part: Column, parts: Column) -> Column:
-    return F.filter(digests, lambda d: F.pmod(F.shiftrightunsigned(d, 16), parts) == part)
+def _outright(a: Column, b: Column) -> Column:
+    return F.concat(F.array_except(a, b), F.array_except(b, a))
+
+
+def _dealt(a: Column, b: Column, parts: Column, shift: int, settle) -> Column:
+    """What ``settle`` finds in each part of the digests, all together."""
+    def part(digests: Column, number: Column) -> Column:
+        return F.filter(digests, lambda d: F.pmod(F.shiftrightunsigned(d, shift), parts) == number)
+
+    both = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda number: F.struct(
+        part(a, number).alias("a"), part(b, number).alias("b")))
+    return F.flatten(F.transform(both, lambda x: settle(x["a"], x["b"])))
 
 
 def differing(a: Column, b: Column, a_sketch: Column, b_sketch: Column) -> Column:
-    """Digests that only one of two versions has, from their sketches, or from
-    larger ones of their digests ``a`` and ``b`` where those fail."""
-    total = F.size(a) + F.size(b)
+    """Digests that only one of two versions has, from their sketches.  Where
+    those fail, the digests ``a`` and ``b`` are dealt to more sketches, and
+    those of a sketch that fails again to four more."""
+    def quarter(x: Column, y: Column) -> Column:
+        return F.coalesce(peeled(sketch(F.concat(x, y))), _outright(x, y))
 
-    def attempt(each: int) -> Column:
-        parts = F.ceil(total / each)
-        return F.when(total <= MOST_SKETCHED, F.flatten(F.transform(
-            F.sequence(F.lit(0).cast("long"), parts), lambda part: peeled(sketch(
-                F.concat(_part(a, part, parts + 1), _part(b, part, parts + 1)))))))
+    def part(x: Column, y: Column) -> Column:
+        return F.coalesce(peeled(sketch(F.concat(x, y))), _dealt(x, y, F.lit(4).cast("long"), 50, quarter))
 
-    outright = F.concat(F.array_except(a, b), F.array_except(b, a))
-    return F.coalesce(peeled(subtracted(a_sketch, b_sketch)), *map(attempt, PER_SKETCH), outright)
+    total = F.size(a) + F.size(b)
+    parts = F.floor(total / PER_SKETCH) + 1
+    return F.coalesce(peeled(subtracted(a_sketch, b_sketch)),
+                      F.when(total <= MOST_SKETCHED, _dealt(a, b, parts, 9, part)), _outright(a, b))
 
 
 def likeness(a: Column, b: Column, different: Column) -> Column:
