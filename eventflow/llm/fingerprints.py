@@ -30,14 +30,15 @@ MOST_SKETCHED = 4096
 
 def paragraph_digests(text: Column) -> Column:
     """Sorted 64-bit digests of the paragraphs of a text that is not null;
-    the n-th copy of a paragraph differs from the others."""
+    copies of a paragraph after the first differ."""
     cut = F.flatten(F.transform(F.split(text, "\n"), lambda line: F.when(
         F.char_length(line) <= LONG_LINE, F.array(line)).otherwise(F.split(line, CUT))))
     digests = F.sort_array(F.transform(F.array_remove(cut, ""), lambda part: F.xxhash64(part)))
 
     def numbered(all_: Column) -> Column:
         return F.when(F.size(F.array_distinct(all_)) == F.size(all_), all_).otherwise(
-            F.transform(all_, lambda d, i: F.xxhash64(d, i - F.array_position(all_, d))))
+            F.transform(all_, lambda d, i: F.when(i + 1 == F.array_position(all_, d), d).otherwise(
+                F.xxhash64(d, i - F.array_position(all_, d)))))
 
     return F.transform(F.array(digests), numbered)[0]  # sorted once
 

@@ -142,7 +142,8 @@ def mixed(docs: DataFrame, seed: int = 42, key: str = "doc_id", text: str = "tex
     up = rounded_copies(rows.where(trading).select("source", "id", "size", "part"), seed)
     settled = (up.join(plan, up["source"].eqNullSafe(F.col("_source")))
                .select("id", "size", "source_size", "target", (F.col("whole") + F.col("up")).alias("copies")))
-    fixed = rows.where(~trading).select("id", "size", "source_size", "target", F.col("whole").alias("copies"))
+    fixed = rows.where(~trading).select("id", "size", "source_size", "target",
+                                          F.when(F.col("size") > 0, F.col("whole")).otherwise(0).alias("copies"))
     return settled.unionByName(fixed).select(
         F.col("id").alias(key), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
@@ -150,6 +151,8 @@ def mixed(docs: DataFrame, seed: int = 42, key: str = "doc_id", text: str = "tex
 def take_mixture(docs: DataFrame, seed: int = 42) -> DataFrame:
     """``docs`` with every document as often as the mixture takes it.  Rows
     that share a doc_id are taken equally often."""
-    copies = mixed(docs, seed).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    return (docs.join(copies.where(F.col("_copies") > 0), docs["doc_id"].eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*(docs[c] for c in docs.columns)))
+    copies = (mixed(docs, seed).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
+              .where(F.col("_copies") > 0))
+    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
+            .select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.explode(F.sequence(F.lit(1), copies["_copies"])))
+            .select("row.*"))

@@ -141,9 +141,10 @@ def without_secrets(docs: DataFrame, model: PipelineModel | None = None) -> Data
     counted anew where that changed a text."""
     secrets = (judged_findings(docs, model).where("secret").groupBy(F.col("doc_id").alias("_id"))
                .agg(F.collect_set("candidate").alias("_secrets")))
-    clean = F.aggregate("_secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(REPLACEMENT)))
-    changed = {"text": F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)}
+    found = secrets["_secrets"]
+    clean = F.aggregate(found, docs["text"], lambda text, secret: F.replace(text, secret, F.lit(REPLACEMENT)))
+    changed = {"text": clean}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("_secrets").isNull(), F.col("n_chars")).otherwise(
-            F.char_length(clean).cast(docs.schema["n_chars"].dataType))
-    return docs.join(secrets, docs["doc_id"].eqNullSafe(F.col("_id")), "left").withColumns(changed).select(*docs.columns)
+        changed["n_chars"] = F.char_length(clean).cast(docs.schema["n_chars"].dataType)
+    return docs.join(secrets, docs["doc_id"].eqNullSafe(secrets["_id"]), "left").select(*(
+        F.when(found.isNull(), docs[c]).otherwise(changed[c]).alias(c) if c in changed else docs[c] for c in docs.columns))

@@ -172,5 +172,5 @@ def one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame
     doc_id.  Rows without a doc_id stay, since no other row can stand for
     them; a row repeated whole stays once."""
     kept = near_duplicates(docs, shingle, radius).select(F.col("component_id").alias("_kept")).distinct()
-    chosen = docs.join(kept, docs["doc_id"] == F.col("_kept"), "left_semi").dropDuplicates(["doc_id", "text"])
+    chosen = docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi").dropDuplicates(["doc_id", "text"])
     return chosen.unionByName(docs.where(docs["doc_id"].isNull()))
