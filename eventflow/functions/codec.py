@@ -67,12 +67,15 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
     "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
 }
+# One pair of braces around everything: nothing can follow the object.
+_FLAT_OBJECT = r"\A\s*\{[^{}]*\}\s*\z"
 
 # ISO-8601 instants accepted as event times: date, 'T' or space, time with up
 # to six fraction digits, and an optional zone of 'Z' or +hh:mm / -hh:mm.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # Writing event times back: UTC, all six fraction digits.
 WIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
@@ -91,9 +94,17 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT), zoned.try_cast("timestamp"))
 
 
+def one_value(text: Column) -> Column:
+    """Whether nothing follows the first JSON value of a text.  Only text with
+    inner braces is parsed for it, as a list that must then have one item."""
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return text.rlike(_FLAT_OBJECT) | F.coalesce(F.size(items) == 1, F.lit(False))
+
+
 def wire_struct(text: Column) -> Column:
-    """Permissive JSON parse against the fixed wire schema (no inference)."""
-    return F.from_json(text, WIRE_SCHEMA, JSON_OPTIONS)
+    """Permissive JSON parse against the fixed wire schema (no inference);
+    NULL where the text is not one JSON value."""
+    return F.when(one_value(text), F.from_json(text, WIRE_SCHEMA, JSON_OPTIONS))
 
 
 def _typed_fields(wire: Column) -> list[Column]:

@@ -1,24 +1,15 @@
-"""Joins against small derived tables.
-
-A derived table whose size is bounded by something other than data volume
-(one row per trigger interval of the log's time span, say) is broadcast only
-after its row count has been checked; above the bound the join falls back to
-a shuffle join, so a longer log never turns into an oversized broadcast.
-"""
+"""Small derived tables that several steps of a plan read."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-BROADCAST_ROW_LIMIT = 2_000_000
 
+from eventflow.session import checkpoint_root
 
-def broadcast_checked(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``small`` marked for broadcast if it has at most ``max_rows`` rows.
 
-    The table is persisted before counting, so the count and the join share
-    one computation; lost blocks are recomputed from lineage."""
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(small) if small.count() <= max_rows else small
+def computed_once(small: DataFrame) -> DataFrame:
+    """``small`` computed now and kept in the shared checkpoint folder, so that
+    every step reads the same rows.  How to join it is left to Spark, which
+    goes by its measured size."""
+    checkpoint_root(small.sparkSession)
+    return small.checkpoint()

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import MICROS_PER_SECOND, arrival_batch, cut_to_millis
-from eventflow.operators.joins import broadcast_checked
+from eventflow.operators.joins import computed_once
 
 BLOCK = 2880  # trigger intervals per prefix-scan block (a day of 30-second triggers)
 
@@ -54,7 +54,7 @@ def with_arrival_watermark(events: DataFrame, trigger_seconds: int = 30, delay_s
     arrived, and ``late``: its event time is at or before that watermark."""
     if schedule is None:
         schedule = batch_schedule(events, trigger_seconds, delay_seconds, time_col, arrival_col)
-    marks = broadcast_checked(schedule.select("batch", "watermark"))
+    marks = computed_once(schedule.select("batch", "watermark"))
     tagged = events.withColumn("batch", arrival_batch(F.col(arrival_col), trigger_seconds)).join(marks, "batch")
     return tagged.withColumn("late", F.coalesce(F.col(time_col) <= F.col("watermark"), F.lit(False)))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventflow.functions.codec import CANCELLED
 from eventflow.functions.time import arrival_batch, seconds_between, utc_date
 from eventflow.operators.dedupe import ARRIVAL_ORDER, EVENT_KEY, with_event_time
-from eventflow.operators.joins import broadcast_checked
+from eventflow.operators.joins import computed_once
 from eventflow.operators.watermark import batch_schedule, batch_start, with_arrival_watermark
 from eventflow.operators.windows import tumbling
 from eventflow.sources.tables import decoded_log
@@ -48,7 +48,7 @@ def watermark_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Per 30-second arrival batch: messages, events, newest event time, the
     watermark in force and the events it drops."""
     messages = decoded_log(spark, folder).select("timestamp", "event_time", "partition", "offset")
-    schedule = broadcast_checked(batch_schedule(messages, TRIGGER_SECONDS, DELAY_SECONDS))
+    schedule = computed_once(batch_schedule(messages, TRIGGER_SECONDS, DELAY_SECONDS))
     tagged = with_arrival_watermark(with_event_time(messages), TRIGGER_SECONDS, DELAY_SECONDS, schedule=schedule)
     late = tagged.where("late").groupBy("batch").agg(F.count(F.lit(1)).alias("late_events"))
     out = schedule.join(late, "batch", "left")
@@ -102,7 +102,7 @@ def watermark_delay_sweep(spark: SparkSession, folder: str,
     the delay.  One join of the events with the trigger schedule and one
     aggregate answer every candidate at once."""
     events = timed_events(spark, folder).select("timestamp", "event_time")
-    schedule = broadcast_checked(batch_schedule(events, TRIGGER_SECONDS, DELAY_SECONDS).select("batch", "seen"))
+    schedule = computed_once(batch_schedule(events, TRIGGER_SECONDS, DELAY_SECONDS).select("batch", "seen"))
     tagged = events.withColumn("batch", arrival_batch(F.col("timestamp"), TRIGGER_SECONDS)).join(schedule, "batch")
     counts = tagged.agg(F.count(F.lit(1)).alias("_events"), *[
         F.count(F.when(F.col("event_time") <= F.col("seen") - F.expr(f"INTERVAL {d} SECONDS"), F.lit(1))).alias(f"d{d}")

@@ -219,10 +219,13 @@ __all__ = [
 
 def lifecycle_violations(sequenced: DataFrame) -> DataFrame:
     """Events that break the order lifecycle CREATED -> UPDATED -> CANCELLED:
-    'after_cancel' for any other event following a cancellation, and
+    'after_cancel' for any other event after the first cancellation, and
     'created_again' for a CREATED that is not the order's first event."""
-    prev, now = F.col("previous_event_type"), F.col("event_type")
-    violation = (F.when((prev == F.lit("CANCELLED")) & ~F.coalesce(now == F.lit("CANCELLED"), F.lit(False)),
+    now = F.col("event_type")
+    cancelled = (sequenced.where(now == F.lit("CANCELLED")).groupBy(F.col("order_id").alias("_order"))
+                 .agg(F.min("seq").alias("_cancelled")))
+    sequenced = sequenced.join(cancelled, F.col("order_id") == F.col("_order"), "left")
+    violation = (F.when((F.col("seq") > F.col("_cancelled")) & ~F.coalesce(now == F.lit("CANCELLED"), F.lit(False)),
                         F.lit("after_cancel"))
                  .when((now == F.lit("CREATED")) & (F.col("seq") > 1), F.lit("created_again")))
     return sequenced.withColumn("violation", violation).where(F.col("violation").isNotNull()).select(

@@ -42,7 +42,9 @@ def audit_outputs(spark: SparkSession, paths: dict[str, str], schemas: dict[str,
             rows.append((name, "missing", None))
             continue
         try:
-            n = spark.read.schema(schemas[name]).parquet(path).count()
+            table = spark.read.schema(schemas[name]).parquet(path)
+            # Counting every column reads it, and so finds one of another type.
+            n = table.agg(F.count(F.lit(1)), *(F.count(c) for c in table.columns)).first()[0]
         except Exception:
             rows.append((name, "unreadable", None))
             continue

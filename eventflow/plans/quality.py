@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventflow.functions.codec import EVENT_FIELDS, KNOWN_EVENT_TYPES, payload_text, reject_reason
+from eventflow.functions.codec import EVENT_FIELDS, KNOWN_EVENT_TYPES, one_value, payload_text
 from eventflow.functions.time import utc_date
 from eventflow.session import run_folder
 from eventflow.sources.tables import decode_log, decoded_log, order_log
@@ -26,7 +26,8 @@ def trace_order_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Each message's topic, partition and offset with its order id and event
     type, as a console consumer shows them; broken payloads give NULLs."""
     two = T.StructType([T.StructField("order_id", T.StringType()), T.StructField("event_type", T.StringType())])
-    j = F.from_json(payload_text(F.col("value")), two, {"mode": "PERMISSIVE"})
+    text = payload_text(F.col("value"))
+    j = F.when(one_value(text), F.from_json(text, two, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}))
     return order_log(spark, folder).select("topic", "partition", "offset", j["order_id"].alias("order_id"),
                                            j["event_type"].alias("event_type"))
 
@@ -54,9 +55,8 @@ def validate_order_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected messages and their bytes per UTC day and reason."""
-    log = order_log(spark, folder)
-    rows = log.select(utc_date(F.col("timestamp")).alias("date"), reject_reason(payload_text(F.col("value"))).alias("reason"),
-                      F.coalesce(F.length("value"), F.lit(0)).alias("_bytes"))
+    log = order_log(spark, folder).withColumn("_bytes", F.coalesce(F.length("value"), F.lit(0)))
+    rows = decode_log(log, "timestamp", "_bytes", reason="reason").withColumn("date", utc_date(F.col("timestamp")))
     return rows.where(F.col("reason").isNotNull()).groupBy("date", "reason").agg(
         F.count(F.lit(1)).alias("messages"), F.sum("_bytes").cast("long").alias("bytes"))
 

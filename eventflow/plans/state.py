@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.operators.joins import broadcast_checked
+from eventflow.operators.joins import computed_once
 from eventflow.plans.orders import current_orders
 from eventflow.session import checkpoint_root, run_folder
 from eventflow.sources.tables import STATE_SCHEMA, checkpoint_offsets, order_log, order_state
@@ -101,7 +101,7 @@ def resume_positions(spark: SparkSession, folder: str) -> DataFrame:
     positions = grid.join(last, ["query_name", "partition"], "left").join(first, "partition", "left").select(
         "query_name", "partition", F.col("_last.batch_id").alias("last_batch_id"),
         F.coalesce(F.col("_last.end_offset"), F.col("_first")).alias("next_offset"))
-    positions = broadcast_checked(positions)
+    positions = computed_once(positions)
     ahead = log.join(positions, "partition").where(F.col("offset") >= F.col("next_offset"))
     remaining = ahead.groupBy("query_name", "partition").agg(F.count(F.lit(1)).alias("remaining"))
     return positions.join(remaining, ["query_name", "partition"], "left").select(

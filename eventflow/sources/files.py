@@ -31,7 +31,8 @@ def write_by_date(df: DataFrame, path: str, column: str = "date", replace: str =
     ``replace='all'`` overwrites the dataset; ``replace='dates'`` replaces only
     the dates present in ``df`` and leaves the others untouched, so a rerun of
     a backfill gives identical tables."""
-    writer = df.write.partitionBy(column).mode("overwrite")
+    # Few files for each date, and several for a large one.
+    writer = df.hint("rebalance", column).write.partitionBy(column).mode("overwrite")
     if replace == "dates":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)

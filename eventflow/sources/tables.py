@@ -51,16 +51,6 @@ def checkpoint_offsets(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "checkpoint_offsets", OFFSETS_SCHEMA)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """A batch scan with fewer splits than the session has task slots (a
-    small table in few row groups) is dealt round-robin over all slots, so
-    CPU-heavy decoding uses every core.  Large scans are left as they are."""
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
-
-
 def lift_decoded(df: DataFrame, keep: list[str], text, reason: str | None = None,
                  blank_reason: str | None = None) -> DataFrame:
     """Decode ``text`` into the seven event fields, parsing each payload once.
@@ -82,7 +72,7 @@ def decode_log(log: DataFrame, *keep: str, reason: str | None = None) -> DataFra
     """Decode each message's value into the seven event fields, keeping the
     named envelope columns in front (and, with ``reason``, the reject
     reason).  Nothing is dropped."""
-    return lift_decoded(spread(log), list(keep), payload_text(F.col("value")), reason)
+    return lift_decoded(log, list(keep), payload_text(F.col("value")), reason)
 
 
 def decoded_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,4 +91,4 @@ def decoded_archive(spark: SparkSession, folder: str) -> DataFrame:
     lines left out."""
     lines = distinct_lines(archive_lines(spark, folder))
     lines = lines.where(F.trim(F.col("line"), F.lit(" \t\r\n")) != "")
-    return lift_decoded(spread(lines), ["file_path", "line_number", "modified_at"], F.col("line"))
+    return lift_decoded(lines, ["file_path", "line_number", "modified_at"], F.col("line"))

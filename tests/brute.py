@@ -16,7 +16,7 @@ UTC = dt.timezone.utc
 def parse_time(text):
     if not isinstance(text, str):
         return None
-    m = _TIME.match(text)
+    m = _TIME.fullmatch(text)
     if not m:
         return None
     y, mo, d, h, mi, s = (int(g) for g in m.groups()[:6])

@@ -111,3 +111,18 @@ def test_published_messages_decode_to_the_kept_events(spark):
     events = kept_events(spark, path).select(*EVENT_COLUMNS)
     assert back.exceptAll(events).count() == 0 and events.exceptAll(back).count() == 0
     assert messages.where(F.col("value").isNull()).count() == 0
+
+
+def test_only_one_strict_json_object_is_an_event(spark):
+    from eventflow.functions.codec import decode_event, payload_text, reject_reason
+
+    # Made-up payloads: the first two are whole, the others broken on purpose.
+    good = ('{"order_id":"o","customer_id":"c","product_id":"p","event_type":"CREATED","quantity":1,"price":2.5,'
+            '"event_time":"2026-03-01T10:00:00Z"}')
+    texts = [good, good.replace('"c"', '"{c}"') + "\n", good + " junk", good + good, good.replace('"', "'"),
+             good.replace('00Z"', '00Z\\n"')]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string").orderBy("i")
+    text = payload_text(rows["t"])
+    got = rows.select(reject_reason(text).alias("r"), decode_event(text)["order_id"].alias("o")).collect()
+    assert [r.r for r in got] == [None, None, "malformed", "malformed", "malformed", "bad_event_time"]
+    assert [r.o for r in got] == ["o", "o", None, None, None, "o"]

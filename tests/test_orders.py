@@ -135,3 +135,13 @@ def test_top_customers_by_day(spark, case):
         expected += [(d, i + 1, r["customer_id"]) for i, r in enumerate(day)]
     got = sorted((r["date"], r["rank"], r["customer_id"]) for r in orders.top_customers_by_day(spark, path).collect())
     assert got == expected
+
+
+def test_every_event_after_a_cancellation_is_listed(spark):
+    from eventflow.plans.orders import lifecycle_violations
+
+    types = ["CREATED", "CANCELLED", "UPDATED", "UPDATED", "CANCELLED"]
+    rows = [("o", i, t, types[i - 1] if i else None, i + 1) for i, t in enumerate(types)]
+    table = spark.createDataFrame(rows, "order_id string, event_time int, event_type string, previous_event_type string, seq long")
+    assert sorted((r.seq, r.violation) for r in lifecycle_violations(table).collect()) == [
+        (3, "after_cancel"), (4, "after_cancel")]

@@ -2,7 +2,7 @@
 from conftest import folder
 from eventflow.sources.files import OUTPUT_SCHEMAS, read_dataset
 from eventflow.sources.kafka import kafka_source_options
-from eventflow.sources.tables import order_log, spread
+from eventflow.sources.tables import archive_lines
 
 
 def test_kafka_options_start_early_and_carry_on_past_loss():
@@ -13,10 +13,13 @@ def test_kafka_options_start_early_and_carry_on_past_loss():
     assert strict["failOnDataLoss"] == "true" and strict["maxOffsetsPerTrigger"] == "10000"
 
 
-def test_small_scans_are_spread_over_all_slots(spark):
-    log = order_log(spark, folder("sf0.001"))
-    assert spread(log).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert spread(log).count() == log.count()
+def test_building_a_plan_starts_no_job(spark):
+    from eventflow.plans.archive import parse_archived_lines
+
+    archive_lines(spark, folder("sf0.001"))
+    spark.sparkContext.setJobGroup("plan only", "")
+    parse_archived_lines(spark, folder("sf0.001"))
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("plan only")
 
 
 def test_empty_dataset_reads_with_its_schema(spark, tmp_path):
