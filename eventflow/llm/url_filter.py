@@ -25,6 +25,8 @@ MERGE_ERRORS = 2.0
 #: A template is blocked if less than this share of its pages is good.
 LEAST_PURITY = 0.5
 WILDCARD = "*"
+#: Parts that the pages of one host are split into where they meet its segments.
+HOST_PARTS = 32
 
 
 def ascii_lower(text: Column) -> Column:
@@ -66,12 +68,13 @@ def path_templates(urls: DataFrame) -> DataFrame:
     pages = cut.groupBy("host").agg(F.count("*").alias("pages"))
     fixed = (counts.join(pages, "host").where((F.col("count") >= FIXED_SHARE * F.col("pages")) & (F.col("count") > 1))
              .groupBy("host").agg(F.collect_set(F.concat_ws("/", F.col("at").cast("string"), "segment")).alias("_fixed"))
-             .withColumnRenamed("host", "_host"))
+             .withColumnRenamed("host", "_host").withColumn("_in", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))))
+    own_part = F.pmod(F.xxhash64("path"), F.lit(HOST_PARTS))
     template = F.transform("_segments", lambda s, i: F.when(
         F.array_contains("_fixed", F.concat_ws("/", i.cast("string"), s)), s).otherwise(WILDCARD))
-    return (cut.join(fixed, cut["host"] == fixed["_host"], "left")
+    return (cut.join(fixed, (cut["host"] == fixed["_host"]) & (own_part == fixed["_in"]), "left")
             .withColumn("template", F.coalesce(template, F.transform("_segments", lambda s: F.lit(WILDCARD))))
-            .drop("_segments", "_fixed", "_host"))
+            .drop("_segments", "_fixed", "_host", "_in"))
 
 
 def _merged(branches: DataFrame, at: int) -> DataFrame:
@@ -121,7 +124,9 @@ def judged_urls(urls: DataFrame, rules: Iterable[tuple[str, str]] = ()) -> DataF
         ((F.col("labelled") > 0) & (purity < LEAST_PURITY)).alias("_rejected"),
         F.array_join("template", "/").alias("merged"))
     rule, decided = rule_verdicts(F.col("host"), F.col("path"), rules)
-    return (split.join(rated, (F.col("host") == F.col("_host")) & (F.col("branch") == F.col("_path")))
+    rated = rated.withColumn("_in", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    own_part = F.pmod(F.xxhash64(split["path"]), F.lit(HOST_PARTS))
+    return (split.join(rated, (F.col("host") == F.col("_host")) & (F.col("branch") == F.col("_path")) & (own_part == F.col("_in")))
             .withColumns({"rule": rule, "verdict": F.coalesce(decided, F.when(
                 F.col("_rejected"), "block").otherwise("allow"))})
-            .drop("_host", "_path", "_rejected", "branch", "template").withColumnRenamed("merged", "template"))
+            .drop("_host", "_path", "_in", "_rejected", "branch", "template").withColumnRenamed("merged", "template"))
