@@ -174,7 +174,8 @@ def labelled_samples(docs: DataFrame, key: str = "doc_id", text: str = "text", l
     ids = [r["id"] for r in chosen.select("id").distinct().collect()]  # at most SAMPLE_DOCUMENTS a label
     each = SAMPLE_CHARS // 20
     rows = (docs.where(docs[key].isin(ids) & docs[label].isNotNull() & docs[text].isNotNull())
-            .select(F.col(label).alias("label"), F.col(key).alias("id"), F.substring(text, 1, each).alias("part")).collect())
+            .groupBy(F.col(label).alias("label"), F.col(key).alias("id"))  # an id may repeat
+            .agg(F.min(F.substring(text, 1, each)).alias("part")).collect())
     samples: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r["label"], str(r["id"]), r["part"])):
         samples.setdefault(row["label"], []).append(row["part"])

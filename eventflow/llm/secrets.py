@@ -127,10 +127,10 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: s
     return some.select("key", "path", F.explode(each).alias("f")).select(F.col("key").alias(key), "f.*", "path")
 
 
-def judged_findings(docs: DataFrame, model: PipelineModel | None = None) -> DataFrame:
-    """(doc_id, start, candidate, before, after, path, chance, secret) for
-    every candidate in ``docs``; ``secret`` is the forest's decision."""
-    found = candidates(docs)
+def judged_findings(docs: DataFrame, model: PipelineModel | None = None, key: str = "doc_id") -> DataFrame:
+    """(key, start, candidate, before, after, path, chance, secret) for every
+    candidate in ``docs``; ``secret`` is the forest's decision."""
+    found = candidates(docs, key)
     own = found.columns
     scored = (model or train(made_up_findings(docs.sparkSession))).transform(found.withColumns(features()))
     return scored.select(*own, vector_to_array("probability")[1].alias("chance"), (F.col("prediction") == 1).alias("secret"))
@@ -138,13 +138,18 @@ def judged_findings(docs: DataFrame, model: PipelineModel | None = None) -> Data
 
 def without_secrets(docs: DataFrame, model: PipelineModel | None = None) -> DataFrame:
     """``docs`` with every secret in their texts replaced, and ``n_chars``
-    counted anew where that changed a text."""
-    secrets = (judged_findings(docs, model).where("secret").groupBy(F.col("doc_id").alias("_id"))
+    counted anew where that changed a text.
+
+    Findings return to their text by a hash of id and text, so rows without an
+    id, or with another row's, get their own."""
+    row = F.xxhash64(docs["doc_id"], docs["text"])
+    rows = docs.select(row.alias("row"), "text", "source")
+    secrets = (judged_findings(rows, model, "row").where("secret").groupBy(F.col("row").alias("_row"))
                .agg(F.collect_set("candidate").alias("_secrets")))
     found = secrets["_secrets"]
     clean = F.aggregate(found, docs["text"], lambda text, secret: F.replace(text, secret, F.lit(REPLACEMENT)))
     changed = {"text": clean}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.char_length(clean).cast(docs.schema["n_chars"].dataType)
-    return docs.join(secrets, docs["doc_id"].eqNullSafe(secrets["_id"]), "left").select(*(
+    return docs.join(secrets, row == secrets["_row"], "left").select(*(
         F.when(found.isNull(), docs[c]).otherwise(changed[c]).alias(c) if c in changed else docs[c] for c in docs.columns))
