@@ -47,23 +47,33 @@ def dedupe_events(events: DataFrame, key: Sequence[str] = EVENT_KEY,
     return keep_first(with_event_time(events, key[-1]), key, order)
 
 
-def dedupe_stream(events: DataFrame, delay: str = "10 minutes",
-                  key: Sequence[str] = EVENT_KEY, late_before: str | None = None) -> DataFrame:
-    """Streaming dedupe under an event-time watermark.
-
-    Rows without event time are dropped first.  ``withWatermark`` tracks the
-    newest event time minus ``delay``; ``dropDuplicates`` with the time column
-    among its keys keeps one row per key and drops rows at or before the
-    watermark, evicting state behind it, so state stays bounded by the
-    delay.  ``late_before`` names an optional column holding the watermark
+def dedupe_stream(events: DataFrame, delay: str = "10 minutes", key: Sequence[str] = EVENT_KEY,
+                  order: Sequence[str] = ARRIVAL_ORDER, late_before: str | None = None) -> DataFrame:
+    """Streaming dedupe that emits each key at once, for update output mode.
+
+    Rows without event time are dropped first.  Copies are combined as in the
+    batch dedupe, in each task before the shuffle, so of those in one
+    micro-batch the first to arrive is kept whatever the task layout.  Each
+    key also remembers the micro-batch that brought it: it is emitted there,
+    and copies in later ones change nothing.  Rows at or before the watermark
+    (newest event time minus ``delay``) are dropped and state behind it is
+    evicted.  ``late_before`` names an optional column holding the watermark
     that was in force when each row arrived, for replays of a recorded log
     whose micro-batches span several triggers of the original schedule.
     """
-    time_col = key[-1]
+    events = _on_time(events, key[-1], late_before)
+    rest = [c for c in events.columns if c not in key and c not in order]
+    picked = (events.withWatermark(key[-1], delay).withColumn("_batch", F.current_timestamp())  # one time a micro-batch
+              .groupBy(*key).agg(F.min(F.struct(*order, *rest)).alias("_first"), F.min("_batch").alias("_batch")))
+    return picked.where(F.col("_batch") == F.current_timestamp()).select(
+        *[F.col(c) if c in key else F.col(f"_first.{c}").alias(c) for c in events.columns])
+
+
+def _on_time(events: DataFrame, time_col: str, late_before: str | None) -> DataFrame:
     events = with_event_time(events, time_col)
-    if late_before is not None:
-        events = events.where(F.col(late_before).isNull() | (F.col(time_col) > F.col(late_before)))
-    return events.withWatermark(time_col, delay).dropDuplicates(list(key))
+    if late_before is None:
+        return events
+    return events.where(F.col(late_before).isNull() | (F.col(time_col) > F.col(late_before))).drop(late_before)
 
 
 def first_arrival_stream(events: DataFrame, delay: str = "10 minutes", key: Sequence[str] = EVENT_KEY,
@@ -77,9 +87,4 @@ def first_arrival_stream(events: DataFrame, delay: str = "10 minutes", key: Sequ
     key is emitted once, when the watermark passes its event time, so this
     feeds windowed aggregates in append mode (which wait for the watermark
     anyway); ``dedupe_stream`` is the form that emits rows at once."""
-    time_col = key[-1]
-    events = with_event_time(events, time_col)
-    if late_before is not None:
-        events = events.where(F.col(late_before).isNull() | (F.col(time_col) > F.col(late_before)))
-        events = events.drop(late_before)
-    return keep_first(events.withWatermark(time_col, delay), key, order)
+    return keep_first(_on_time(events, key[-1], late_before).withWatermark(key[-1], delay), key, order)

@@ -70,9 +70,8 @@ def decode_stream(messages: DataFrame, keep: Iterable[str] = ("partition", "offs
 def deduped_events(messages: DataFrame, delay: str = WATERMARK_DELAY, late_before: str | None = None,
                    with_reason: bool = False) -> DataFrame:
     """Decoded, on-time events, one per (order_id, event_time), emitted in
-    the micro-batch they arrive in.  ``dropDuplicates`` keeps the first row of
-    a key each task sees: the first to arrive when a micro-batch's rows reach
-    the task in arrival order.  With ``with_reason`` each event also carries
+    the micro-batch they arrive in (update output mode): the first copy to
+    arrive.  With ``with_reason`` each event also carries
     its raw value and reject reason."""
     keep = ["partition", "offset", "timestamp", "value"] if with_reason else ["partition", "offset", "timestamp"]
     if late_before and late_before in messages.columns:

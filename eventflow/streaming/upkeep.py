@@ -3,14 +3,11 @@ into a stored state table, validation with a quarantine table, and
 republishing clean events.
 
 Every writer here is idempotent per batch id: batch N writes only under
-``batch=N`` (overwriting it), so a batch that is replayed after a failure
-rewrites the same rows and changes nothing.
+``batch=N``, so a batch that is replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,8 +26,9 @@ class ChangeLogTable:
     """A keyed state table kept merge-on-read, so that each micro-batch
     writes only what it changes.
 
-    Batch N writes its changed rows under ``<path>/changes/batch=<N>``,
-    overwriting that folder, so a replayed batch writes the same rows.  Every
+    Batch N writes its changed rows under ``<path>/changes/batch=<N>``, once:
+    a batch replayed after that changes nothing, and one that failed midway
+    is written anew.  Every
     ``compact_every`` batches the whole state is also written under
     ``<path>/snapshots/batch=<N>``.  Reading takes the newest committed
     snapshot (or the ``seed`` table) and the changes after it, and ``combine``
@@ -61,6 +59,10 @@ class ChangeLogTable:
                 out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
+    def _is_committed(self, kind: str, batch_id: int) -> bool:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{kind}/batch={batch_id}/_SUCCESS")
+        return self._fs().exists(path)
+
     def _base(self, before: int | None) -> tuple[DataFrame | None, int]:
         """The newest snapshot taken before batch ``before``, or the seed."""
         snaps = [b for b in self._committed("snapshots") if before is None or b < before]
@@ -87,8 +89,10 @@ class ChangeLogTable:
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Record batch ``batch_id``'s changed rows; compact when due."""
-        changes.write.mode("overwrite").parquet(f"{self.path}/changes/batch={batch_id}")
-        if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+        if not self._is_committed("changes", batch_id):
+            changes.write.mode("overwrite").parquet(f"{self.path}/changes/batch={batch_id}")
+        due = self.compact_every and batch_id % self.compact_every == self.compact_every - 1
+        if due and not self._is_committed("snapshots", batch_id):
             base, since = self._base(batch_id)
             state = self._fold(base, since, batch_id)
             state.write.mode("overwrite").parquet(f"{self.path}/snapshots/batch={batch_id}")
@@ -122,14 +126,12 @@ def current_state_writer(table: ChangeLogTable):
 
 def state_merge_writer(table: ChangeLogTable):
     """foreachBatch function recording each batch's newest event per order
-    for a merge into a stored state table.  ``updated_at`` is the newest
-    message create time of the batch, so a replayed batch writes the same
-    stamp."""
+    for a merge into a stored state table.  ``updated_at`` is the time of the
+    run that first recorded the batch; a replay keeps it."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.where(F.col("order_id").isNotNull())
-        stamp = keyed.agg(F.max("timestamp")).first()[0] or dt.datetime.now(dt.timezone.utc)
-        changes = latest_by_key(keyed, "order_id").withColumn("updated_at", F.lit(stamp).cast("timestamp"))
+        changes = latest_by_key(keyed, "order_id").withColumn("updated_at", F.current_timestamp())
         table.write(changes.select(*STATE_COLUMNS), batch_id)
 
     return apply
@@ -157,6 +159,15 @@ def quarantine_writer(path: str):
     return apply
 
 
+def batch_writer(path: str):
+    """foreachBatch function writing each batch under ``<path>/batch=<N>``."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    return apply
+
+
 def clean_messages(deduped: DataFrame) -> DataFrame:
     """Valid deduplicated events as JSON messages keyed by their event key."""
     return deduped.where(F.col("reason").isNull()).select("order_id", "event_time", encode_event().alias("value"))
@@ -165,13 +176,13 @@ def clean_messages(deduped: DataFrame) -> DataFrame:
 def start_publisher(messages: DataFrame, name: str, checkpoint: str, folder: str | None = None,
                     servers: str | None = None, topic: str = "order_events_clean",
                     trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
-    """Publish messages exactly once: to a Kafka topic when ``servers`` is
-    given, else to a Parquet folder whose sink log commits each batch once."""
-    if servers:
-        writer = (messages.select(F.col("value").cast("binary").alias("value")).writeStream.format("kafka")
-                  .option("kafka.bootstrap.servers", servers).option("topic", topic))
-    else:
-        writer = messages.writeStream.format("parquet").option("path", folder)
-    writer = writer.queryName(name).outputMode("append").option("checkpointLocation", checkpoint)
+    """Publish messages to a Kafka topic when ``servers`` is given (a batch
+    replayed after a failure is sent again), else to a Parquet folder, where
+    each batch counts once."""
+    if not servers:
+        return start_batch_writer(messages, name, batch_writer(folder), checkpoint, trigger, "update", state_partitions)
+    writer = (messages.select(F.col("value").cast("binary").alias("value")).writeStream.format("kafka")
+              .option("kafka.bootstrap.servers", servers).option("topic", topic))
+    writer = writer.queryName(name).outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "30 seconds"}))
     return start_with_partitions(writer, messages.sparkSession, state_partitions)

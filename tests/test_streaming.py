@@ -13,6 +13,7 @@ from eventflow.streaming.job import OrderStreamJob, deduped_events
 from eventflow.streaming.upkeep import (
     CURRENT_SCHEMA,
     ChangeLogTable,
+    batch_writer,
     current_state_writer,
     newest_per_order,
     start_batch_writer,
@@ -72,7 +73,7 @@ def golden(spark, tmp_path_factory):
         deliver(spark, src, lines, i)
         job.start().await_all()
         start_batch_writer(deduped_events(folder_stream(spark, src)), "current", current_state_writer(table),
-                           str(root / "ck_current"), {"availableNow": True}).awaitTermination()
+                           str(root / "ck_current"), {"availableNow": True}, "update").awaitTermination()
         counts.append({n: read(spark, job, n).count() for n in job.names})
     state_rows = [op["numRowsTotal"] for op in job.queries["latest_orders"].lastProgress["stateOperators"]]
     return job, counts, table, state_rows
@@ -142,6 +143,17 @@ def test_state_drains_behind_the_watermark(spark, golden):
     assert sorted(rows) == [0, 1]
 
 
+def test_first_copy_is_kept_across_files_and_batches(spark, tmp_path):
+    # Made-up copies of one event that differ in price; the first to arrive is in the last file.
+    src, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    for minutes in ((3, 2, 1), (5, 4)):
+        for minute in minutes:
+            deliver(spark, src, [ev("o", "c", "p", "CREATED", 1, float(minute), "2024-01-02T00:07:00")], minute)
+        start_batch_writer(deduped_events(folder_stream(spark, src)), "first_copy", batch_writer(out),
+                           str(tmp_path / "ck"), {"availableNow": True}, "update").awaitTermination()
+    assert [r["price"] for r in spark.read.parquet(out).collect()] == [1.0]
+
+
 def test_change_log_compaction_and_replay(spark, tmp_path):
     from eventflow.plans.state import STATE_COLUMNS
     from eventflow.sources.tables import STATE_SCHEMA
