@@ -5,6 +5,10 @@ rarest first.  A block of text that holds enough of a template's words must
 hold one of its few rarest, so only blocks around those words are compared,
 and only in texts with enough of the template's words at all.  The templates
 are a short fixed list that every task holds; texts never move.
+
+Notices of related licenses share most of their words, so a text block often
+meets several templates.  Every block that meets one is found; of those that
+overlap, the best match alone is the notice.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -58,14 +64,24 @@ TEMPLATES = {
     "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
     "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
     "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License": "cc-by-nd",
+    "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa",
+    "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "cc-by-nc-nd",
+    # Named so after a notice; the phrase alone would read as the GPL.
+    "Lesser General Public License": "lgpl",
+    "Affero General Public License": "agpl",
 }
 
 RESULT = T.StructType([
     T.StructField("n_words", T.LongType()), T.StructField("places", T.ArrayType(T.StructType([
         T.StructField("word", T.LongType()), T.StructField("label", T.StringType())]))),
+    T.StructField("notices", T.ArrayType(T.StructType([
+        T.StructField("start", T.LongType()), T.StructField("end", T.LongType()),
+        T.StructField("label", T.StringType()), T.StructField("containment", T.DoubleType())]))),
     T.StructField("labels", T.ArrayType(T.StringType())), T.StructField("score", T.DoubleType())])
 _ARROW = pa.struct([("n_words", pa.int64()),
                     ("places", pa.list_(pa.struct([("word", pa.int64()), ("label", pa.string())]))),
+                    ("notices", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("label", pa.string()),
+                                                    ("containment", pa.float64())]))),
                     ("labels", pa.list_(pa.string())), ("score", pa.float64())])
 
 # Words of lower-cased UTF-8: letters, digits and everything beyond ASCII.
@@ -76,6 +92,23 @@ def words_of(text: bytes | None) -> list[bytes]:
     return _WORD.findall((text or b"").lower())  # bytes know ASCII letters only
 
 
+class Template(NamedTuple):
+    label: str
+    words: frozenset[bytes]
+    pairs: frozenset[tuple[bytes, bytes]]  # neighbours
+    prefix: frozenset[bytes]  # one of these is in every block that meets the template
+    need: int
+    width: int
+
+
+class Notice(NamedTuple):
+    """Words ``start`` to before ``end`` of a text, which meet a template."""
+    start: int
+    end: int
+    template: Template
+    containment: float
+
+
 class Templates:
     """Templates ready for comparison, given the corpus's word frequencies."""
 
@@ -87,54 +120,70 @@ class Templates:
             ordered = sorted(set(sequence), key=lambda w: (frequency.get(w, 0), w))
             need = math.ceil(containment * len(ordered) - 1e-9)
             prefix = ordered[:len(ordered) - need + 1]
-            self.templates.append((label, frozenset(ordered), frozenset(prefix), need, math.ceil(1.25 * len(sequence))))
+            self.templates.append(Template(label, frozenset(ordered), frozenset(pairwise(sequence)), frozenset(prefix),
+                                           need, math.ceil(1.25 * len(sequence))))
             self.rare.update(prefix)
 
-    def found(self, words: list[bytes], present: set[bytes]) -> list[tuple[str, frozenset[bytes], float]]:
-        """(label, template, containment) of every template that a block meets."""
-        out = []
-        for label, template, prefix, need, width in self.templates:
-            if not prefix.isdisjoint(present) and len(template & present) >= need:
-                best = self._best(words, template, prefix, need, width)
-                if best >= need:
-                    out.append((label, template, best / len(template)))
-        # "CC BY-NC 4.0" also holds all words of "CC BY 4.0".
-        return [x for x in out if not any(x[1] < other[1] for other in out)]
+    def found(self, words: list[bytes], present: set[bytes]) -> list[Notice]:
+        """Notices in order of place: of all blocks that meet a template, the
+        best match first, each that overlaps none before it."""
+        blocks = []
+        for template in self.templates:
+            if not template.prefix.isdisjoint(present) and len(template.words & present) >= template.need:
+                blocks += self._blocks(words, template)
+
+        def rank(block: Notice) -> tuple:
+            # Words in the template's order tell "CC BY-NC 4.0", which also
+            # holds all of "CC BY 4.0", and a block across two notices.
+            template = block.template
+            ordered = template.pairs.intersection(pairwise(words[block.start:block.end]))
+            return (-block.containment, -len(ordered) / max(1, len(template.pairs)), -len(template.words),
+                    block.end - block.start, block.start)
+
+        taken, out = bytearray(len(words)), []
+        for block in sorted(blocks, key=rank):
+            if not any(taken[block.start:block.end]):
+                taken[block.start:block.end] = b"\1" * (block.end - block.start)
+                out.append(block)
+        return sorted(out, key=lambda block: block.start)
 
     @staticmethod
-    def _best(words: list[bytes], template: frozenset, prefix: frozenset, need: int, width: int) -> int:
-        """Most template words in a block of ``width`` words around a rare one."""
-        best, done = 0, 0
-        inside: Counter[bytes] = Counter()
-        for at in (i for i, w in enumerate(words) if w in prefix):
-            # Blocks up to ``done`` are compared; the window ends there.
-            start = max(done, at - width + 1)
-            if start > done:
-                inside.clear()
-            for i in range(start, min(at + width, len(words))):
-                if words[i] in template:
-                    inside[words[i]] += 1
-                out = i - width
-                if out >= 0 and inside.get(words[out]):
-                    inside[words[out]] -= 1
-                    if not inside[words[out]]:
-                        del inside[words[out]]
-                best = max(best, len(inside))
-            done = max(done, min(at + width, len(words)))
-        return best
-
-
-def _phrase_places(words: list[bytes], phrases: list[tuple[list[bytes], str]]) -> list[dict]:
+    def _blocks(words: list[bytes], template: Template) -> Iterator[Notice]:
+        """For each end and each sufficient number of template words, the
+        shortest block, if it is no longer than the template's width."""
+        latest: dict[bytes, int] = {}  # where each template word was last, in that order
+        rare = -template.width
+        for at, word in enumerate(words):
+            if word not in template.words:
+                continue
+            latest.pop(word, None)
+            latest[word] = at
+            if word in template.prefix:
+                rare = at
+            if len(latest) >= template.need and at - rare < template.width:
+                starts = [*reversed(latest.values())]
+                for held in range(template.need, len(starts) + 1):
+                    if at - starts[held - 1] < template.width:
+                        yield Notice(starts[held - 1], at + 1, template, held / len(template.words))
+
+
+def _phrase_places(words: list[bytes], phrases: list[tuple[list[bytes], str]]) -> list[tuple[int, list[bytes], str]]:
     places = []
     for phrase, label in phrases:
         at = -1
         for _ in range(words.count(phrase[0])):
             at = words.index(phrase[0], at + 1)
             if words[at:at + len(phrase)] == phrase:
-                places.append({"word": at, "label": label})
+                places.append((at, phrase, label))
     return places
 
 
+def _within(place: int, phrase: list[bytes], notices: list[Notice]) -> bool:
+    """Whether a phrase is part of a notice, as "General Public License" is of
+    the Lesser GPL's."""
+    return any(n.start <= place and place + len(phrase) <= n.end and n.template.words.issuperset(phrase) for n in notices)
+
+
 def word_frequencies(docs: DataFrame, vocabulary: Iterable[bytes], text: str = "text") -> dict[bytes, int]:
     """Documents of the whole corpus that hold each word of a short list."""
     wanted = frozenset(vocabulary)
@@ -154,11 +203,13 @@ def word_frequencies(docs: DataFrame, vocabulary: Iterable[bytes], text: str = "
 
 def license_notices(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, phrases: Mapping[str, str] = PHRASES,
                     containment: float = CONTAINMENT, text: str = "text") -> Column:
-    """(n_words, places, labels, score) of a text column of ``docs``.
+    """(n_words, places, notices, labels, score) of a text column of ``docs``.
 
-    ``places`` has each phrase by its first word, ``labels`` the sorted labels
-    of phrases and templates, ``score`` the largest share of a template found
-    (1 for a phrase, 0 for none).  Null texts have no words.
+    ``places`` has each phrase by its first word, ``notices`` the words from
+    ``start`` to before ``end`` of every notice with its label and the share of
+    its template that it holds.  ``labels`` are the sorted labels of notices
+    and of phrases outside them, ``score`` is the largest share of a template
+    found (1 for a phrase, 0 for none).  Null texts have no words.
     """
     frequency = word_frequencies(docs, {w for t in templates for w in words_of(t.encode())}, text)
     ready = Templates(templates, frequency, containment)
@@ -173,9 +224,12 @@ def license_notices(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, p
             present = set(words)
             places = [] if last.isdisjoint(present) else _phrase_places(words, spelled)
             found = [] if ready.rare.isdisjoint(present) else ready.found(words, present)
-            out.append({"n_words": len(words), "places": places,
-                        "labels": sorted({p["label"] for p in places} | {x[0] for x in found}),
-                        "score": 1.0 if places else max((x[2] for x in found), default=0.0)})
+            alone = {label for at, phrase, label in places if not _within(at, phrase, found)}
+            out.append({"n_words": len(words), "places": [{"word": at, "label": label} for at, _, label in places],
+                        "notices": [{"start": n.start, "end": n.end, "label": n.template.label,
+                                     "containment": n.containment} for n in found],
+                        "labels": sorted(alone | {n.template.label for n in found}),
+                        "score": 1.0 if places else max((n.containment for n in found), default=0.0)})
         return pa.array(out, _ARROW)
 
     return scanned(F.col(text).cast("binary"))

@@ -107,7 +107,10 @@ def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     starts = F.transform("found.places", lambda p: p["word"])
     phrases = F.array_sort(F.array_distinct(F.transform("found.places", lambda p: p["label"])))
+    notices = F.transform("found.notices", lambda n: F.concat_ws(
+        ":", n["label"], n["start"].cast("string"), n["end"].cast("string"), F.round(n["containment"], 3).cast("string")))
     return docs.select("doc_id", license_notices(docs).alias("found")).select(
         "doc_id", "found.n_words", F.size("found.places").cast("long").alias("n_base"),
         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
-        F.array_join(phrases, ",").alias("base_labels"), F.array_join("found.labels", ",").alias("labels"), "found.score")
+        F.array_join(phrases, ",").alias("base_labels"), F.array_join("found.labels", ",").alias("labels"), "found.score",
+        F.array_join(notices, ",").alias("notices"))
