@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 #: Cells of a sketch: three groups of eight.
 CELLS = 24
-#: Lines longer than this are cut where a sentence starts with one of a few
-#: letters: text alone decides, so an edit moves no cut but those it touches.
-LONG_LINE = 200
-CUT = "(?<=[.!?]) (?=[A-EÀ-Ý])"
+#: Paragraphs end with a line or sentence.
+END = r"\n|(?<=[.!?…]) +|(?<=[。！？])"
+#: Those longer than this are cut on, after about one in SPACING places, chosen
+#: by the WINDOW characters before it: text alone decides, in any script, so an
+#: edit moves no cut but those it touches.
+LONG, SPACING, WINDOW = 200, 64, 8
 #: Digests that each further sketch is meant for.
 PER_SKETCH = 6
 #: Paragraphs of two versions above which no further sketches are tried.
@@ -31,8 +33,15 @@ MOST_SKETCHED = 4096
 def paragraph_digests(text: Column) -> Column:
     """Sorted 64-bit digests of the paragraphs of a text that is not null;
     copies of a paragraph after the first differ."""
-    cut = F.flatten(F.transform(F.split(text, "\n"), lambda line: F.when(
-        F.char_length(line) <= LONG_LINE, F.array(line)).otherwise(F.split(line, CUT))))
+    def cut_on(part: Column) -> Column:
+        def marked(all_: Column) -> Column:
+            return F.transform(all_, lambda c, i: F.when((i >= WINDOW - 1) & (F.pmod(F.xxhash64(
+                F.slice(all_, i - (WINDOW - 2), F.lit(WINDOW))), F.lit(SPACING)) == 0), F.concat(c, F.lit("\n"))).otherwise(c))
+
+        return F.split(F.array_join(F.transform(F.array(F.split(part, "")), marked)[0], ""), "\n")
+
+    cut = F.flatten(F.transform(F.split(text, END), lambda part: F.when(
+        F.char_length(part) <= LONG, F.array(part)).otherwise(cut_on(part))))
     digests = F.sort_array(F.transform(F.array_remove(cut, ""), lambda part: F.xxhash64(part)))
 
     def numbered(all_: Column) -> Column:

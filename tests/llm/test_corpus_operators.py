@@ -1,6 +1,7 @@
 """Operators that relate documents to one another."""
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -76,6 +77,16 @@ def test_fingerprints_name_the_paragraphs_that_differ(spark):
     assert both.where(F.sort_array(found) != F.sort_array(exact)).count() == 0
 
 
+def test_one_line_texts_in_any_script_keep_their_likeness(spark):
+    pick = random.Random(3)
+    rows = []
+    for letters, end in (("abcdefg hij ", ""), ("абвгдежз ик ", ""), ("的一是不了人我在有他这中大来上", ""), ("abcdefg hij ", ". ")):
+        text = "".join("".join(pick.choice(letters) for _ in range(60)) + end for _ in range(20))
+        rows.append((text, text[:len(text) * 3 // 4] + "x" + text[:len(text) // 4]))
+    got = compared(spark.createDataFrame(rows, "old string, new string")).collect()
+    assert all(0.3 < r.likeness < 1 for r in got)
+
+
 def test_mixture_meets_targets(docs, no_docs):
     rows = mixed(docs).collect()
     sources = {(r.doc_id, r.size): r for r in rows}
