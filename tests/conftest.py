@@ -6,12 +6,6 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-DATA = os.environ["TEST_DATA_DIR"]
-
-
-def folder(name: str) -> str:
-    return os.path.join(DATA, name)
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import folder
+from tables import folder
 from eventflow.operators.windows import event_value, is_value_event
 from eventflow.plans import approx, orders
 

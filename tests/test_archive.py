@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import folder
+from tables import folder
 from eventflow.plans import archive
 from eventflow.sources.files import OUTPUT_SCHEMAS
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from conftest import folder
+from tables import folder
 from eventflow.functions.codec import EVENT_COLUMNS, decode_event_fields, encode_event, parse_instant, reject_reason
 from eventflow.plans.orders import kept_events
 from eventflow.sources.tables import decoded_log

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute
-from conftest import folder
+from tables import folder
 from eventflow.plans import lateness
 
 UTC = dt.timezone.utc

@@ -5,7 +5,7 @@ import hashlib
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import folder
+from tables import folder
 from eventflow.operators.sequence import sequence_gaps
 from eventflow.plans import log
 

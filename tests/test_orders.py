@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from conftest import folder
+from tables import folder
 from eventflow.operators.dedupe import dedupe_events
 from eventflow.operators.windows import latest_by_key
 from eventflow.plans import orders

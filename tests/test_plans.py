@@ -4,7 +4,7 @@ per task, and dedupe combines copies before its one shuffle."""
 
 import pytest
 
-from conftest import folder
+from tables import folder
 from eventflow.plans import approx, archive, lateness, log, orders, outputs, quality, state
 
 PLANS = [

@@ -6,7 +6,7 @@ import datetime as dt
 import duckdb
 import pytest
 
-from conftest import folder
+from tables import folder
 from eventflow.plans import approx, archive, lateness, log, orders, outputs, publish, quality, state
 from eventflow.plans.reference_sql import reference_sql
 

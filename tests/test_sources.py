@@ -1,5 +1,5 @@
 
-from conftest import folder
+from tables import folder
 from eventflow.sources.files import OUTPUT_SCHEMAS, read_dataset
 from eventflow.sources.kafka import kafka_source_options
 from eventflow.sources.tables import archive_lines
