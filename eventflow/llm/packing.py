@@ -30,15 +30,17 @@ from eventflow.llm.storage import saved
 RANK_PARTS = 256
 
 
-def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
-    """A byte-level vocabulary with its tokens as bytes.
-
-    Such files write each byte as a printable character: printable ones as
-    themselves, the others, in order, from code 256 on.
-    """
+def byte_characters() -> dict[int, str]:
+    """How byte-level vocabulary files write each byte: printable ones as
+    themselves, the others, in order, as characters from code 256 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """A byte-level vocabulary with its tokens as bytes."""
+    byte_of = {char: b for b, char in byte_characters().items()}
     return {bytes(map(byte_of.__getitem__, token)): rank for token, rank in vocabulary.items()
             if all(char in byte_of for char in token)}
 
@@ -57,13 +59,17 @@ class Encoder:
         from tokenizers import Tokenizer
 
         file = Tokenizer.from_file(path)
-        special = {x.content for x in file.get_added_tokens_decoder().values()}  # in a text, they are ordinary text
+        # Where a text spells out a special token, it stands for that token.
+        special = {x.content: i for i, x in file.get_added_tokens_decoder().items()}
         ranks = byte_ranks({t: i for t, i in file.get_vocab().items() if t not in special})
-        self.plain, self.runs = (Encoding(path, pat_str=self.WORDS + spaces, mergeable_ranks=ranks, special_tokens={})
+        self.plain, self.runs = (Encoding(path, pat_str=self.WORDS + spaces, mergeable_ranks=ranks, special_tokens=special)
                                  for spaces in (r"\s+", r"\s+(?!\S)|\s+"))
+        self.special = tuple(special)
 
     def encode(self, text: str) -> bytes:
-        ids = (self.runs if self.RUN.search(text) else self.plain).encode_ordinary(text)
+        merge = self.runs if self.RUN.search(text) else self.plain
+        ids = (merge.encode(text, allowed_special="all") if any(x in text for x in self.special)
+               else merge.encode_ordinary(text))
         return np.array(ids, "<u4").tobytes() if sys.byteorder == "big" else array("I", ids).tobytes()
 
 

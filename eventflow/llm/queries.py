@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from eventflow.llm.language import LanguageModel, labelled_samples, language
 from eventflow.llm.licenses import license_notices
 from eventflow.llm.mixing import mixed
+from eventflow.llm.online_packing import packed_windows
 from eventflow.llm.packing import packed_documents, tokenizer_file
 from eventflow.llm.pii import KINDS, personal_data
 from eventflow.llm.quality import judged
+from eventflow.llm.ranked_search import ranked_documents
 from eventflow.llm.secrets import judged_findings
 from eventflow.llm.simhash import near_duplicates
 from eventflow.llm.url_filter import host_and_path, judged_urls
@@ -23,8 +25,9 @@ URL_RULES = (
     ("net/es/", "block"),
     ("net/fr/", "block"),
 )
-#: The vocabulary that documents are packed for.
+#: The vocabularies that documents are packed for.
 TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -114,3 +117,13 @@ def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
         F.array_join(phrases, ",").alias("base_labels"), F.array_join("found.labels", ",").alias("labels"), "found.score",
         F.array_join(notices, ",").alias("notices"))
+
+
+def pack_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in windows of 4096 tokens."""
+    return packed_windows(read(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return ranked_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
