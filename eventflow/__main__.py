@@ -14,13 +14,26 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from eventflow.plans import approx, archive, lateness, log, orders, outputs, publish, quality, state
+from eventflow.plans import (
+    approx,
+    archive,
+    backlog,
+    ledger,
+    lateness,
+    log,
+    orders,
+    outputs,
+    publish,
+    quality,
+    repair,
+    state,
+)
 from eventflow.session import use_utc
 from eventflow.sources.files import OUTPUT_SCHEMAS
 from eventflow.sources.kafka import folder_stream, kafka_stream
 from eventflow.streaming.job import OUTPUT_NAMES, OrderStreamJob
 
-PLAN_MODULES = (quality, orders, lateness, log, approx, state, archive, outputs, publish)
+PLAN_MODULES = (quality, orders, lateness, log, approx, state, archive, outputs, publish, ledger, backlog, repair)
 
 
 def find_plan(name: str):

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.plans.orders import latest_orders_by_window
@@ -55,6 +55,26 @@ def audit_outputs(spark: SparkSession, paths: dict[str, str], schemas: dict[str,
     return table.withColumn("overall", F.lit(overall))
 
 
+PREVIEW_SCHEMA = ("output STRING, position INT, window_start TIMESTAMP, window_end TIMESTAMP, order_id STRING, event_time TIMESTAMP, "
+                  "customer_id STRING, product_id STRING, event_type STRING, quantity INT, price DOUBLE, total_order_value DOUBLE, "
+                  "cancelled_count BIGINT, date DATE")
+
+
+def preview_outputs(spark: SparkSession, paths: dict[str, str], schemas: dict[str, str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows of each output by window start, then order or
+    customer (NULL first).  Outputs that are missing, unreadable or empty give
+    no rows; columns that an output lacks are NULL."""
+    rows = spark.createDataFrame([], PREVIEW_SCHEMA)
+    populated = audit_outputs(spark, paths, schemas).where("status = 'populated'").collect()  # one row an output
+    for name in (r["output"] for r in populated):
+        table = spark.read.schema(schemas[name]).parquet(paths[name])
+        keys = [F.asc_nulls_first(c) for c in ("window_start", "order_id", "customer_id") if c in table.columns]
+        first = table.orderBy(*keys).limit(n)
+        rows = rows.unionByName(first.select(F.lit(name).alias("output"), F.row_number().over(Window.orderBy(*keys)).alias("position"), "*"),
+                                allowMissingColumns=True)
+    return rows
+
+
 def files_by_date(spark: SparkSession, paths: dict[str, str], schemas: dict[str, str]) -> DataFrame:
     """Data files and rows per date partition of each written table."""
     parts = []

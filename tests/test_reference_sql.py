@@ -7,11 +7,24 @@ import duckdb
 import pytest
 
 from tables import folder
-from eventflow.plans import approx, archive, lateness, log, orders, outputs, publish, quality, state
+from eventflow.plans import (
+    approx,
+    archive,
+    backlog,
+    ledger,
+    lateness,
+    log,
+    orders,
+    outputs,
+    publish,
+    quality,
+    repair,
+    state,
+)
 from eventflow.plans.reference_sql import reference_sql
 
 TABLES = ("order_messages", "archived_event_lines", "order_state", "checkpoint_offsets")
-MODULES = (quality, orders, lateness, log, approx, state, archive, outputs, publish)
+MODULES = (quality, orders, lateness, log, approx, state, archive, outputs, publish, ledger)
 SQL = reference_sql()
 
 
