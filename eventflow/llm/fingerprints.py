@@ -5,8 +5,8 @@ is combined by exclusive-or into three of its cells.  The cells of two
 versions combine to a sketch of the paragraphs that only one of them has,
 since shared ones cancel out, and peeling recovers those: a cell that holds a
 single digest names it, and taking it out of its other cells frees more.
-Where a sketch holds too many to peel, digests are dealt to several sketches
-of the same size, and then to more; very many are compared outright.
+Where a sketch holds too many to peel, digests are dealt to as many sketches of
+the same size as their number needs, and those of one that fails again to more.
 
 Everything is built-in expressions on arrays; a null text is empty.
 """
@@ -16,18 +16,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Cells of a sketch: three groups of eight.
-CELLS = 24
+#: Cells of each of a sketch's three groups, a power of two.
+GROUP = 8
 #: Paragraphs end with a line or sentence.
 END = r"\n|(?<=[.!?…]) +|(?<=[。！？])"
 #: Those longer than this are cut on, after about one in SPACING places, chosen
 #: by the WINDOW characters before it: text alone decides, in any script, so an
 #: edit moves no cut but those it touches.
-LONG, SPACING, WINDOW = 200, 64, 8
+LONG, SPACING, WINDOW = 600, 64, 8
 #: Digests that each further sketch is meant for.
-PER_SKETCH = 6
-#: Paragraphs of two versions above which no further sketches are tried.
-MOST_SKETCHED = 4096
+PER_SKETCH = 10
+#: Rounds of peeling; what few sketches need more is dealt to others.
+ROUNDS = 8
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -57,7 +57,7 @@ def _check(digest: Column) -> Column:
 
 
 def sketch(digests: Column) -> Column:
-    """Cells (digests, checks) of an array of digests.  Three bits of a digest
+    """Cells (digests, checks) of an array of digests.  Other bits of a digest
     choose its cell in each group."""
     def folded(own: Column) -> Column:
         zero = F.lit(0).cast("long")
@@ -65,9 +65,9 @@ def sketch(digests: Column) -> Column:
                         F.aggregate(own, zero, lambda cell, d: cell.bitwiseXOR(_check(d))).alias("checks"))
 
     def group(known: Column, shift: int) -> Column:
-        places = F.array(*(F.lit(i << shift).cast("long") for i in range(8)))
+        places = F.array(*(F.lit(i << shift).cast("long") for i in range(GROUP)))
         return F.transform(F.transform(places, lambda place: F.filter(
-            known, lambda d: d.bitwiseAND(7 << shift) == place)), folded)
+            known, lambda d: d.bitwiseAND(GROUP - 1 << shift) == place)), folded)
 
     # An array of one, so that ``digests`` is worked out once.
     return F.transform(F.array(digests), lambda known: F.concat(group(known, 0), group(known, 3), group(known, 6)))[0]
@@ -96,50 +96,51 @@ def peeled(cells: Column) -> Column:
         ).otherwise(state)
 
     start = F.struct(cells.alias("cells"), none.alias("found"), F.lit(True).alias("more"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(CELLS)), start, step, lambda end: F.when(
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda end: F.when(
         ~F.exists(end["cells"], lambda c: (c["digests"] != 0) | (c["checks"] != 0)), end["found"]))
 
 
-def _outright(a: Column, b: Column) -> Column:
-    return F.concat(F.array_except(a, b), F.array_except(b, a))
+def fingerprint(text: Column) -> Column:
+    """(digests, cells) of a text: its paragraphs' digests and their sketch."""
+    return F.transform(F.array(paragraph_digests(F.coalesce(text, F.lit("")))), lambda own: F.struct(
+        own.alias("digests"), sketch(own).alias("cells")))[0]
 
 
-def _dealt(a: Column, b: Column, parts: Column, shift: int, settle) -> Column:
-    """What ``settle`` finds in each part of the digests, all together."""
-    def part(digests: Column, number: Column) -> Column:
-        return F.filter(digests, lambda d: F.pmod(F.shiftrightunsigned(d, shift), parts) == number)
+def differing(a: Column, b: Column) -> Column:
+    """Digests that only one of two fingerprinted versions has.
 
-    both = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda number: F.struct(
-        part(a, number).alias("a"), part(b, number).alias("b")))
-    return F.flatten(F.transform(both, lambda x: settle(x["a"], x["b"])))
+    Their sketches tell, if few paragraphs differ.  Otherwise both versions'
+    digests are dealt by ranges to as many sketches as it takes, and those of a
+    range whose sketch fails again to four more by other bits."""
+    def ranges(known: Column) -> Column:
+        def start(number: Column) -> Column:
+            at = number * PER_SKETCH  # a digest that both have stays in one range
+            return F.least(at + F.when(F.get(known, at) == F.get(known, at - 1), 1).otherwise(0), F.size(known)) + 1
 
+        last = F.floor((F.size(known) - 1) / PER_SKETCH).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda n: F.slice(known, start(n), start(n + 1) - start(n)))
 
-def differing(a: Column, b: Column, a_sketch: Column, b_sketch: Column) -> Column:
-    """Digests that only one of two versions has, from their sketches.  Where
-    those fail, the digests ``a`` and ``b`` are dealt to more sketches, and
-    those of a sketch that fails again to four more."""
-    def quarter(x: Column, y: Column) -> Column:
-        return F.coalesce(peeled(sketch(F.concat(x, y))), _outright(x, y))
+    def again(known: Column) -> Column:
+        parts = F.array(*(F.lit(i << 40).cast("long") for i in range(4)))
+        return F.flatten(F.transform(parts, lambda part: F.transform(
+            F.array(F.filter(known, lambda d: d.bitwiseAND(3 << 40) == part)),
+            lambda own: F.coalesce(peeled(sketch(own)), F.filter(own, lambda d: F.size(F.array_remove(own, d)) == F.size(own) - 1)))[0]))
 
-    def part(x: Column, y: Column) -> Column:
-        return F.coalesce(peeled(sketch(F.concat(x, y))), _dealt(x, y, F.lit(4).cast("long"), 50, quarter))
-
-    total = F.size(a) + F.size(b)
-    parts = F.floor(total / PER_SKETCH) + 1
-    return F.coalesce(peeled(subtracted(a_sketch, b_sketch)),
-                      F.when(total <= MOST_SKETCHED, _dealt(a, b, parts, 9, part)), _outright(a, b))
+    every = F.sort_array(F.concat(a["digests"], b["digests"]))
+    retried = F.flatten(F.transform(F.transform(F.array(every), ranges)[0], lambda some: F.coalesce(peeled(sketch(some)), again(some))))
+    return F.coalesce(peeled(subtracted(a["cells"], b["cells"])), retried)
 
 
 def likeness(a: Column, b: Column, different: Column) -> Column:
-    """Share of all paragraphs that two versions have in common; 1 if neither
-    has any."""
-    total = F.size(a) + F.size(b)
+    """Share of all paragraphs that two fingerprinted versions have in common;
+    1 if neither has any."""
+    total = F.size(a["digests"]) + F.size(b["digests"])
     return F.coalesce(F.try_divide(total - F.size(different), total + F.size(different)), F.lit(1.0))
 
 
-def written(digests: Column, cells: Column) -> Column:
+def written(fingerprint: Column) -> Column:
     """A fingerprint as text: the number of paragraphs and the cells in hex."""
-    return F.concat(F.size(digests).cast("string"), F.lit(":"), F.array_join(F.transform(cells, lambda c: F.concat(
+    return F.concat(F.size(fingerprint["digests"]).cast("string"), F.lit(":"), F.array_join(F.transform(fingerprint["cells"], lambda c: F.concat(
         F.lpad(F.hex(c["digests"]), 16, "0"), F.lpad(F.hex(c["checks"]), 8, "0"))), ""))
 
 
@@ -147,11 +148,9 @@ def compared(versions: DataFrame) -> DataFrame:
     """``versions`` (old, new, ...) with the fingerprints of both texts, as
     ``fingerprint`` and ``new_fingerprint``, the digests of the paragraphs
     that only one of them has, ``differing``, and their ``likeness``."""
-    own = versions.columns
-    rows = versions.withColumns({"_a": paragraph_digests(F.coalesce("old", F.lit(""))),
-                                 "_b": paragraph_digests(F.coalesce("new", F.lit("")))})
-    rows = rows.withColumns({"_as": sketch(F.col("_a")), "_bs": sketch(F.col("_b"))})
-    rows = rows.withColumn("differing", differing(F.col("_a"), F.col("_b"), F.col("_as"), F.col("_bs")))
-    return rows.select(*own, written(F.col("_a"), F.col("_as")).alias("fingerprint"),
-                       written(F.col("_b"), F.col("_bs")).alias("new_fingerprint"), "differing",
-                       likeness(F.col("_a"), F.col("_b"), F.col("differing")).alias("likeness"))
+    own = [F.col(f"`{c}`") for c in versions.columns if c not in ("fingerprint", "new_fingerprint", "differing", "likeness")]
+    rows = versions.select(*own, fingerprint(F.col("old")).alias("_a"), fingerprint(F.col("new")).alias("_b"))
+    a, b = F.col("_a"), F.col("_b")
+    rows = rows.withColumn("_not", differing(a, b))
+    return rows.select(*own, written(a).alias("fingerprint"), written(b).alias("new_fingerprint"), F.col("_not").alias("differing"),
+                       likeness(a, b, F.col("_not")).alias("likeness"))

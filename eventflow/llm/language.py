@@ -11,7 +11,6 @@ text through all languages at once.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +28,6 @@ CLASSES = 64
 STRETCH = 512
 _AT_ONCE = 1 << 21  # characters
 LETTERS = np.array([chr(code).isalpha() for code in range(0x110000)])
-_LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 RESULT = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType()),
@@ -133,7 +131,7 @@ class LanguageModel:
     def judge(self, texts: list[str | None]) -> list[dict]:
         """Language, score and mean phrase length of each text."""
         answers = [{"lang": UNDETERMINED, "score": 0.0, "phrase_chars": 0.0} for _ in texts]
-        some = [i for i, t in enumerate(texts) if t and self.names and _LETTER.search(t)]
+        some = [i for i, t in enumerate(texts) if t and self.names and any(map(str.isalpha, t))]
         at = 0
         while at < len(some):
             part, chars = [], 0

@@ -66,7 +66,6 @@ TEMPLATES = {
     "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License": "cc-by-nd",
     "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa",
     "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "cc-by-nc-nd",
-    # Named so after a notice; the phrase alone would read as the GPL.
     "Lesser General Public License": "lgpl",
     "Affero General Public License": "agpl",
 }
@@ -167,23 +166,17 @@ class Templates:
                         yield Notice(starts[held - 1], at + 1, template, held / len(template.words))
 
 
-def _phrase_places(words: list[bytes], phrases: list[tuple[list[bytes], str]]) -> list[tuple[int, list[bytes], str]]:
+def _phrase_places(words: list[bytes], phrases: list[tuple[list[bytes], str]]) -> list[tuple[int, str]]:
     places = []
     for phrase, label in phrases:
         at = -1
         for _ in range(words.count(phrase[0])):
             at = words.index(phrase[0], at + 1)
             if words[at:at + len(phrase)] == phrase:
-                places.append((at, phrase, label))
+                places.append((at, label))
     return places
 
 
-def _within(place: int, phrase: list[bytes], notices: list[Notice]) -> bool:
-    """Whether a phrase is part of a notice, as "General Public License" is of
-    the Lesser GPL's."""
-    return any(n.start <= place and place + len(phrase) <= n.end and n.template.words.issuperset(phrase) for n in notices)
-
-
 def word_frequencies(docs: DataFrame, vocabulary: Iterable[bytes], text: str = "text") -> dict[bytes, int]:
     """Documents of the whole corpus that hold each word of a short list."""
     wanted = frozenset(vocabulary)
@@ -207,8 +200,8 @@ def license_notices(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, p
 
     ``places`` has each phrase by its first word, ``notices`` the words from
     ``start`` to before ``end`` of every notice with its label and the share of
-    its template that it holds.  ``labels`` are the sorted labels of notices
-    and of phrases outside them, ``score`` is the largest share of a template
+    its template that it holds.  ``labels`` are the sorted labels of both: the
+    notice of the Lesser GPL also names the GPL.  ``score`` is the largest share of a template
     found (1 for a phrase, 0 for none).  Null texts have no words.
     """
     frequency = word_frequencies(docs, {w for t in templates for w in words_of(t.encode())}, text)
@@ -224,11 +217,10 @@ def license_notices(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, p
             present = set(words)
             places = [] if last.isdisjoint(present) else _phrase_places(words, spelled)
             found = [] if ready.rare.isdisjoint(present) else ready.found(words, present)
-            alone = {label for at, phrase, label in places if not _within(at, phrase, found)}
-            out.append({"n_words": len(words), "places": [{"word": at, "label": label} for at, _, label in places],
+            out.append({"n_words": len(words), "places": [{"word": at, "label": label} for at, label in places],
                         "notices": [{"start": n.start, "end": n.end, "label": n.template.label,
                                      "containment": n.containment} for n in found],
-                        "labels": sorted(alone | {n.template.label for n in found}),
+                        "labels": sorted({label for _, label in places} | {n.template.label for n in found}),
                         "score": 1.0 if places else max((n.containment for n in found), default=0.0)})
         return pa.array(out, _ARROW)
 

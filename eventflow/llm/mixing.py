@@ -2,12 +2,13 @@
 
 Each source gets a target of words, and each of its documents the same number
 of copies on average.  The fractional part of that number is rounded by the
-pivotal method: two documents trade their fractions, in proportion to their
-sizes, until one of them is whole, at random but without changing the words
-expected of the pair.  Chunks of documents are settled side by side; each
-leaves at most one undecided document, and the undecided ones form the chunks
-of the next, far smaller level.  So every source misses its target by at most
-the size of one document.
+pivotal method: of two documents, the longer one becomes whole, at random, with
+the chance that its fraction gives it, and the words that it gains or loses so
+pass to the shorter one, which evens them out.  Chunks of documents are settled
+side by side, the longest first.  Each leaves its shortest document undecided,
+with the words still owed, and these form the chunks of the next, far smaller
+level.  So a source with enough short documents misses its target by about the
+size of one of them.
 """
 
 from __future__ import annotations
@@ -53,44 +54,38 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
         "source", "source_size", F.coalesce(F.least("cap", F.col("level") * F.col("weight")), F.col("cap")).alias("target"))
 
 
+def _draw(seed: int, id_: Column, size: Column) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), id_, size), F.lit(1 << 30)) / float(1 << 30)
+
+
 def _settled(rows: DataFrame, seed: int) -> DataFrame:
     """Rows (source, chunk, members) settled: an array ``done`` of (id, size,
-    up) and the one member left undecided as (id, size, part)."""
+    up) and the last member, undecided, as (size, id, part, owed)."""
     id_type = rows.schema["members"].dataType.elementType["id"].dataType.simpleString()
-    empty = F.expr(f"cast(array() as array<struct<id:{id_type},size:bigint,up:int>>)")
-    nobody = F.struct(empty.alias("done"), F.expr(
-        f"named_struct('size', 0L, 'id', cast(null as {id_type}), 'part', 0D)").alias("left"))
-
-    def trade(a: Column, b: Column) -> Column:
-        """New fractions of a and b with the same words expected: a goes as
-        far down or up as b can take, with the chance that keeps its mean."""
-        words = a["part"] * a["size"] + b["part"] * b["size"]
-        low = F.greatest(F.lit(0.0), (words - b["size"]) / a["size"])
-        high = F.least(F.lit(1.0), words / a["size"])
-        draw = F.pmod(F.xxhash64(F.lit(seed), a["id"], a["size"], b["id"], b["size"]), F.lit(1 << 30)) / float(1 << 30)
-        new = F.when(draw * (high - low) < a["part"] - low, high).otherwise(low)
-        return F.struct(new.alias("a"), ((words - new * a["size"]) / b["size"]).alias("b"))
+    none = F.expr(f"cast(array() as array<struct<id:{id_type},size:bigint,up:int>>)")
 
     def step(state: Column, new: Column) -> Column:
         old = state["left"]
-
-        def decided(pair: Column) -> Column:
-            whole = (pair["a"] < 1e-9) | (pair["a"] > 1 - 1e-9)  # else b is
-
-            def pick(this: Column, other: Column) -> Column:
-                return F.when(whole, this).otherwise(other)
-
-            done = F.struct(pick(old["id"], new["id"]).alias("id"), pick(old["size"], new["size"]).alias("size"),
-                            F.round(pick(pair["a"], pair["b"])).cast("int").alias("up"))
-            left = F.struct(pick(new["size"], old["size"]).alias("size"), pick(new["id"], old["id"]).alias("id"),
-                            pick(pair["b"], pair["a"]).alias("part"))
-            return F.struct(F.concat(state["done"], F.array(done)).alias("done"), left.alias("left"))
-
-        # An array of one, so that the trade is worked out once.
-        return F.when(old["size"] == 0, F.struct(state["done"].alias("done"), new.alias("left"))).otherwise(
-            F.transform(F.array(trade(old, new)), decided)[0])
-
-    return rows.select("source", "chunk", F.aggregate("members", nobody, step).alias("state")).select(
+        words = old["part"] * old["size"] + old["owed"]
+
+        def decided(up: Column) -> Column:
+            done = F.struct(old["id"].alias("id"), old["size"].alias("size"), up.alias("up"))
+            left = F.struct(new["size"].alias("size"), new["id"].alias("id"), new["part"].alias("part"),
+                            (new["owed"] + words - up * old["size"]).alias("owed"))
+            return F.struct(F.concat(state["done"], F.array(done)).alias("done"), left.alias("left"),
+                            (state["rest"] - new["size"]).alias("rest"))
+
+        # Chance decides where the shorter documents can even out either choice.
+        more = old["size"] - words <= old["part"] * state["rest"]
+        fewer = words <= (1 - old["part"]) * state["rest"]
+        up = (F.when(more & fewer, _draw(seed, old["id"], old["size"]) * old["size"] < words)
+              .when(more | fewer, more).otherwise(words * 2 > old["size"])).cast("int")
+        return F.transform(F.array(up), decided)[0]  # an array of one, so that it is worked out once
+
+    others = F.slice("members", F.lit(2), F.size("members"))
+    first = F.struct(none.alias("done"), F.get("members", F.lit(0)).alias("left"),
+                     F.aggregate(others, F.lit(0).cast("long"), lambda sum_, x: sum_ + x["size"]).alias("rest"))
+    return rows.select("source", "chunk", F.aggregate(others, first, step).alias("state")).select(
         "source", "chunk", "state.done", "state.left")
 
 
@@ -105,10 +100,10 @@ def rounded_copies(rows: DataFrame, seed: int = 42) -> DataFrame:
     chunks = F.ceil(F.col("count") / CHUNK)
     counts = counts.select(F.col("source").alias("_source"), chunks.alias("_chunks"))
     open_rows = rows.join(counts, rows["source"].eqNullSafe(F.col("_source"))).select(
-        "source", F.struct("size", "id", "part").alias("left"), F.pmod(F.xxhash64("id", "size"), F.col("_chunks")).alias("chunk"))
+        "source", F.struct("size", "id", "part", F.lit(0.0).alias("owed")).alias("left"), F.pmod(F.xxhash64("id", "size"), F.col("_chunks")).alias("chunk"))
     decided = []
     while True:
-        # Largest first, so that a small document is left over.
+        # Longest first, so that short documents even out what long ones leave.
         grouped = open_rows.groupBy("source", "chunk").agg(
             F.sort_array(F.collect_list("left"), asc=False).alias("members"))
         level = saved(_settled(grouped, seed))
@@ -117,8 +112,8 @@ def rounded_copies(rows: DataFrame, seed: int = 42) -> DataFrame:
             break
         most = -(-most // CHUNK)
         open_rows = level.select("source", "left", F.floor(F.col("chunk") / CHUNK).alias("chunk"))
-    chance = F.pmod(F.xxhash64(F.lit(seed), "left.id", "left.size"), F.lit(1 << 30)) / float(1 << 30)
-    result = level.select("source", "left.id", "left.size", (chance < F.col("left.part")).cast("int").alias("up"))
+    words = F.col("left.part") * F.col("left.size") + F.col("left.owed")
+    result = level.select("source", "left.id", "left.size", (words * 2 > F.col("left.size")).cast("int").alias("up"))
     for part in decided:
         result = result.unionByName(part)
     return result

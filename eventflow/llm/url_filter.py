@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Segments of a path that tell templates apart; deeper ones count as one.
-DEPTH = 4
-#: A segment stays as written if this share of its host's pages has it there.
-FIXED_SHARE = 0.02
+from eventflow.llm.storage import saved
+
+#: A segment is a name, not an id or a slug, if so many pages of its host have
+#: it in its place, however many pages the host has.
+NAMED_PAGES = 5
 #: Labels at the corpus's own rate that every template starts with.
 PRIOR_LABELS = 10.0
 #: Standard errors by which the bad shares of merged branches may differ.
@@ -57,47 +58,40 @@ def rule_verdicts(host: Column, path: Column, rules: Iterable[tuple[str, str]])
     return rule, verdict
 
 
-def path_templates(urls: DataFrame) -> DataFrame:
-    """``urls`` (host, path, ...) with ``template``, an array of segments."""
-    parts = F.split(F.regexp_replace("path", "^/", ""), "/")
-    segments = F.when(F.size(parts) > DEPTH, F.concat(F.slice(parts, 1, DEPTH), F.array(F.lit(WILDCARD)))).otherwise(parts)
-    cut = urls.withColumn("_segments", segments)
-    # Segments held by enough of their host's pages: at most 1 / FIXED_SHARE
-    # for each host and place.
-    counts = cut.select("host", F.posexplode("_segments").alias("at", "segment")).groupBy("host", "at", "segment").count()
-    pages = cut.groupBy("host").agg(F.count("*").alias("pages"))
-    fixed = (counts.join(pages, "host").where((F.col("count") >= FIXED_SHARE * F.col("pages")) & (F.col("count") > 1))
-             .groupBy("host").agg(F.collect_set(F.concat_ws("/", F.col("at").cast("string"), "segment")).alias("_fixed"))
-             .withColumnRenamed("host", "_host").withColumn("_in", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))))
-    own_part = F.pmod(F.xxhash64("path"), F.lit(HOST_PARTS))
-    template = F.transform("_segments", lambda s, i: F.when(
-        F.array_contains("_fixed", F.concat_ws("/", i.cast("string"), s)), s).otherwise(WILDCARD))
-    return (cut.join(fixed, (cut["host"] == fixed["_host"]) & (own_part == fixed["_in"]), "left")
-            .withColumn("template", F.coalesce(template, F.transform("_segments", lambda s: F.lit(WILDCARD))))
-            .drop("_segments", "_fixed", "_host", "_in"))
+def path_templates(paths: DataFrame) -> DataFrame:
+    """(host, path, template, labelled, bad) for distinct paths with their
+    ``pages``, labelled and bad ones.  The template is the path's segments,
+    with wildcards for those that are no names."""
+    segments = F.posexplode(F.split(F.regexp_replace("path", "^/", ""), "/")).alias("at", "segment")
+    part = F.pmod(F.xxhash64("path"), F.lit(HOST_PARTS)).alias("part")
+    placed = paths.select("host", "path", "pages", "labelled", "bad", part, segments)
+    names = (placed.groupBy("host", "at", "segment").agg(F.sum("pages").alias("named")).where(F.col("named") >= NAMED_PAGES)
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))))
+    named = placed.join(names, ["host", "at", "segment", "part"], "left")
+    kept = F.when(F.col("named").isNotNull(), F.col("segment")).otherwise(WILDCARD).alias("segment")
+    template = F.transform(F.array_sort(F.collect_list(F.struct("at", kept))), lambda s: s["segment"])
+    return named.groupBy("host", "path").agg(template.alias("template"), F.max("labelled").alias("labelled"), F.max("bad").alias("bad"))
 
 
 def _merged(branches: DataFrame, at: int) -> DataFrame:
-    """Branches (host, template, path, labelled, bad) where siblings that
+    """Branches (host, branch, template, labelled, bad) where templates that
     differ in segment ``at`` only, and not in their labels, have become one.
-    Branches without labels stay apart: nothing shows them to be alike."""
+    Templates without labels stay apart: nothing shows them to be alike."""
+    own = F.get("template", F.lit(at))
     parent = F.transform("template", lambda s, i: F.when(i == at, WILDCARD).otherwise(s))
-    family = Window.partitionBy("host", "parent")
-    rated = branches.withColumn("parent", parent).withColumns({
-        "all": F.sum("labelled").over(family), "all_bad": F.sum("bad").over(family)})
-    rate = F.try_divide("all_bad", "all")
-    spread = rate * (1 - rate) + F.try_divide(F.lit(1.0), "all")
-    alike = F.abs(F.try_divide("bad", "labelled") - rate) <= MERGE_ERRORS * F.sqrt(F.try_divide(spread, "labelled"))
-    alike = alike & (F.get("template", F.lit(at)) != WILDCARD)
-    rated = rated.withColumn("alike", F.coalesce(alike, F.lit(False)))
-    siblings = F.array_sort(F.collect_set(F.when(F.col("alike"), F.get("template", F.lit(at)))).over(family))
-    name = F.when(F.size(siblings) > 1, F.concat(F.lit("("), F.array_join(siblings, "|"), F.lit(")")))
-    template = F.when(F.col("alike") & name.isNotNull(), F.transform(
-        "template", lambda s, i: F.when(i == at, name).otherwise(s))).otherwise(F.col("template"))
-    merged = rated.withColumn("template", template)
-    own = Window.partitionBy("host", "template")
-    return merged.select("host", "template", "path", F.sum("own_labelled").over(own).alias("labelled"),
-                         F.sum("own_bad").over(own).alias("bad"), "own_labelled", "own_bad")
+    nodes = (branches.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
+             .where((F.col("labelled") > 0) & (own != WILDCARD)).withColumn("parent", parent))
+    families = nodes.groupBy("host", "parent").agg(F.sum("labelled").alias("all"), F.sum("bad").alias("all_bad"))
+    rate = F.col("all_bad") / F.col("all")
+    spread = rate * (1 - rate) + 1 / F.col("all")
+    alike = nodes.join(families, ["host", "parent"]).where(
+        F.abs(F.col("bad") / F.col("labelled") - rate) <= MERGE_ERRORS * F.sqrt(spread / F.col("labelled"))).select("host", "parent", "template")
+    groups = alike.groupBy("host", "parent").agg(F.min(own).alias("first"), F.count("*").alias("n")).where("n > 1")
+    name = F.concat(F.lit("("), F.col("first"), F.lit("+"), F.col("n") - 1, F.lit(")"))
+    renamed = alike.join(groups, ["host", "parent"]).select(
+        "host", "template", F.transform("parent", lambda s, i: F.when(i == at, name).otherwise(s)).alias("joined"))
+    return branches.join(renamed, ["host", "template"], "left").select(
+        "host", "branch", F.coalesce("joined", "template").alias("template"), "labelled", "bad")
 
 
 def judged_urls(urls: DataFrame, rules: Iterable[tuple[str, str]] = ()) -> DataFrame:
@@ -106,27 +100,32 @@ def judged_urls(urls: DataFrame, rules: Iterable[tuple[str, str]] = ()) -> DataF
 
     ``bad`` is true or false for labelled pages and null for the others.  Of
     URLs that no rule decides, those of templates with too low a purity are
-    blocked; without labels everything else is allowed.
+    blocked; without labels everything else is allowed.  A template names merged
+    branches as "(first+n)", the first one and how many others.  Null URLs, and
+    those without "://", share the empty host and path.  Every row is judged,
+    repeated ones too, and an empty table gives no rows.  Columns of ``urls``
+    that are called as the new ones are replaced.
     """
+    added = ("host", "path", "rule", "template", "purity", "verdict")
     host, path = host_and_path(F.col("url"))
-    split = path_templates(urls.withColumns({"host": host, "path": path}))
-    split = split.withColumn("branch", F.array_join("template", "/"))
-    labelled, bad = F.count("bad"), F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0))
-    branches = (split.groupBy("host", "template").agg(labelled.alias("labelled"), bad.alias("bad"))
-                .withColumns({"path": F.array_join("template", "/"), "own_labelled": F.col("labelled"), "own_bad": F.col("bad")}))
-    for at in reversed(range(DEPTH)):
-        branches = _merged(branches, at)
-    total = split.agg(labelled.alias("_labelled"), bad.alias("_bad"))  # one row
-    good_share = F.coalesce(1 - F.try_divide("_bad", "_labelled"), F.lit(1.0))
-    purity = (F.col("labelled") - F.col("bad") + PRIOR_LABELS * good_share) / (F.col("labelled") + PRIOR_LABELS)
-    rated = branches.join(F.broadcast(total)).select(
-        F.col("host").alias("_host"), F.col("path").alias("_path"), purity.alias("purity"),
-        ((F.col("labelled") > 0) & (purity < LEAST_PURITY)).alias("_rejected"),
-        F.array_join("template", "/").alias("merged"))
+    urls = urls.select(*(F.col(f"`{c}`") for c in urls.columns if c not in added), host.alias("host"), path.alias("path"))
+    paths = urls.groupBy("host", "path").agg(F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
+    templates = saved(path_templates(paths))
+    branches = saved(templates.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
+                     .withColumn("branch", F.col("template")))
+    # Deeper segments are wildcards everywhere.
+    named = F.transform("template", lambda s, i: F.when(s != WILDCARD, i + 1).otherwise(0))
+    for at in reversed(range(branches.agg(F.max(F.array_max(named))).first()[0] or 0)):
+        branches = saved(_merged(branches, at))
+    labelled, bad = branches.agg(F.sum("labelled"), F.sum("bad")).first()
+    good = PRIOR_LABELS * (1 - bad / labelled if labelled else 1.0)
+    purity = (F.col("labelled") - F.col("bad") + good) / (F.col("labelled") + PRIOR_LABELS)
+    rated = branches.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")).select(
+        "host", F.col("template").alias("merged"), purity.alias("purity"), ((F.col("labelled") > 0) & (purity < LEAST_PURITY)).alias("rejected"))
+    judged = (templates.select("host", "path", F.col("template").alias("branch"))
+              .join(branches.select("host", "branch", F.col("template").alias("merged")), ["host", "branch"])
+              .join(rated, ["host", "merged"]).select(F.col("host").alias("_host"), F.col("path").alias("_path"), "merged", "purity", "rejected"))
     rule, decided = rule_verdicts(F.col("host"), F.col("path"), rules)
-    rated = rated.withColumn("_in", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
-    own_part = F.pmod(F.xxhash64(split["path"]), F.lit(HOST_PARTS))
-    return (split.join(rated, (F.col("host") == F.col("_host")) & (F.col("branch") == F.col("_path")) & (own_part == F.col("_in")))
-            .withColumns({"rule": rule, "verdict": F.coalesce(decided, F.when(
-                F.col("_rejected"), "block").otherwise("allow"))})
-            .drop("_host", "_path", "_in", "_rejected", "branch", "template").withColumnRenamed("merged", "template"))
+    return urls.join(judged, (F.col("host") == F.col("_host")) & (F.col("path") == F.col("_path"))).select(
+        *(F.col(f"`{c}`") for c in urls.columns), rule.alias("rule"), F.array_join("merged", "/").alias("template"), "purity",
+        F.coalesce(decided, F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict"))

@@ -1,6 +1,5 @@
 """Operators that relate documents to one another."""
 
-import os
 import random
 import zlib
 from collections import defaultdict
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventflow.llm.components import component_roots
-from eventflow.llm.fingerprints import compared, differing, paragraph_digests, sketch
+from eventflow.llm.fingerprints import compared, paragraph_digests
 from eventflow.llm.mixing import mixed, source_targets, take_mixture
 from eventflow.llm.packing import encoder, packed_documents, tokenizer_file
 from eventflow.llm.simhash import join_labels, near_duplicates, near_labels, one_of_each, simhash
@@ -71,10 +70,9 @@ def test_fingerprints_name_the_paragraphs_that_differ(spark):
     assert [r.likeness for r in got][:2] == [1.0, 20 / 24] and got[5].likeness == 1.0 and got[2].likeness == 0
     assert got[0].fingerprint == got[0].new_fingerprint and got[1].fingerprint != got[1].new_fingerprint
     a, b = (paragraph_digests(F.coalesce(c, F.lit(""))) for c in ("old", "new"))
-    both = rows.select(a.alias("a"), b.alias("b"))
-    exact = F.concat(F.array_except("a", "b"), F.array_except("b", "a"))
-    found = differing(F.col("a"), F.col("b"), sketch(F.col("a")), sketch(F.col("b")))
-    assert both.where(F.sort_array(found) != F.sort_array(exact)).count() == 0
+    exact = rows.select("id", a.alias("a"), b.alias("b")).orderBy("id").collect()
+    assert [sorted(r.differing) for r in got] == [sorted(set(r.a) ^ set(r.b)) for r in exact]
+    assert compared(rows.limit(0).withColumn("likeness", F.lit(1))).count() == 0
 
 
 def test_one_line_texts_in_any_script_keep_their_likeness(spark):
@@ -93,6 +91,11 @@ def test_mixture_meets_targets(docs, no_docs):
     assert len(rows) == docs.count() and all(0 <= r.taken <= 3 * r.size and r.taken == r.copies * r.size for r in rows)
     assert abs(sum({r.target for r in rows}) - sum(r.size for r in rows)) < 1
     assert sorted(map(str, rows)) == sorted(map(str, mixed(docs).collect())) and sources
+    # Long documents everywhere, and enough short ones to even them out.
+    uneven = docs.sparkSession.createDataFrame([(i, "word " * (3000 if i % 40 == 0 else 5 + i % 50), f"s{i % 4}") for i in range(2000)],
+                                               "doc_id long, text string, source string")
+    sums = mixed(uneven).join(uneven.select("doc_id", "source"), "doc_id").groupBy("source").agg(F.sum("taken").alias("n"), F.max("target").alias("t"))
+    assert all(abs(r.n / r.t - 1) < 0.02 for r in sums.collect())
     taken = take_mixture(docs)
     assert taken.columns == docs.columns and taken.where("text is null").count() == 0
     assert mixed(no_docs).count() == take_mixture(no_docs).count() == 0
@@ -106,7 +109,6 @@ def test_targets_stop_at_what_sources_can_give(spark):
 
 def test_token_pieces_fill_sequences(docs, no_docs):
     file = Tokenizer.from_file(TOKENIZER)
-    file.encode_special_tokens = True
     want = []
     for row in docs.collect():
         ids = [*file.encode(row.text or "", add_special_tokens=False).ids, 2]
@@ -128,8 +130,7 @@ def test_token_pieces_fill_sequences(docs, no_docs):
 
 def test_tokens_do_not_depend_on_white_space():
     file = Tokenizer.from_file(TOKENIZER)
-    file.encode_special_tokens = True
-    for text in ("", " ", "a  b", "a b  ", "x\n \ny", " lead", "tab\t x", "a\u00a0 b", "don't 12", "\x1c a", "<|endoftext|> z"):
+    for text in ("", " ", "a  b", "a b  ", "x\n \ny", " lead", "tab\t x", "a\u00a0 b", "don't 12", "\x1c a", "hello <|endoftext|> world"):
         assert encoder(TOKENIZER).encode(text) == np.array(file.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
@@ -146,4 +147,15 @@ def test_url_rules_and_learned_templates(spark):
         ("b.net", "/es/", "net/es/", "block"), ("b.com", "", None, "allow")]
     assert all(got[100 + i].verdict == ("block" if i % 2 else "allow") for i in range(120))
     assert {got[100].template, got[101].template} == {"news/*", "ads/*"}
-    assert os.path.exists(TOKENIZER)
+
+
+def test_a_bad_section_is_blocked_however_many_sections_its_host_has(spark):
+    for sections, pages in ((60, 40), (1000, 12)):
+        rows = spark.range(sections * pages).selectExpr(
+            "id as page_id", f"concat('http://big.org/a/b/c/d/s', id % {sections}, '/', id, '?x') as url", f"id % {sections} = 7 as bad",
+            "'taken' as host", "'taken' as verdict")
+        got = judged_urls(rows)
+        assert got.count() == sections * pages
+        blocked = got.where("verdict = 'block'").selectExpr("page_id % 7").count()
+        assert blocked == pages == got.where(f"verdict = 'block' and page_id % {sections} = 7").count()
+    assert judged_urls(rows.limit(0)).count() == 0
