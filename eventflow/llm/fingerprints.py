@@ -83,17 +83,24 @@ def peeled(cells: Column) -> Column:
     """All digests in a sketch, or null if it holds too many to tell."""
     none = F.expr("cast(array() as array<bigint>)")
 
+    def combined(digests: Column) -> Column:
+        return F.aggregate(digests, F.lit(0).cast("long"), lambda all_, d: all_.bitwiseXOR(d))
+
     def step(state: Column, _: Column) -> Column:
+        def state_of(cells: Column, pure: Column, more: bool) -> Column:
+            return F.struct(cells.alias("cells"), F.concat(state["found"], pure).alias("found"), F.lit(more).alias("more"))
+
         def without(pure: Column) -> Column:
-            return F.struct(subtracted(state["cells"], sketch(pure)).alias("cells"), F.concat(state["found"], pure).alias("found"),
-                            F.lit(True).alias("more"))
+            # Each group holds every digest, so its cells tell whether these are all.
+            every = combined(F.transform(F.slice(state["cells"], 1, GROUP), lambda c: c["digests"]))
+            return (F.when(F.size(pure) == 0, state_of(state["cells"], pure, False))
+                    .when(combined(pure) == every, state_of(F.slice(state["cells"], 1, 0), pure, False))
+                    .otherwise(state_of(subtracted(state["cells"], sketch(pure)), pure, True)))
 
         pure = F.array_distinct(F.transform(
             F.filter(state["cells"], lambda c: (c["digests"] != 0) & (_check(c["digests"]) == c["checks"])),
             lambda c: c["digests"]))
-        return F.when(state["more"], F.transform(F.array(pure), lambda p: F.when(F.size(p) > 0, without(p)).otherwise(
-            F.struct(state["cells"].alias("cells"), state["found"].alias("found"), F.lit(False).alias("more"))))[0]
-        ).otherwise(state)
+        return F.when(state["more"], F.transform(F.array(pure), without)[0]).otherwise(state)
 
     start = F.struct(cells.alias("cells"), none.alias("found"), F.lit(True).alias("more"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda end: F.when(
