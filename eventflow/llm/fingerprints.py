@@ -1,22 +1,28 @@
 """Document fingerprints that tell which paragraphs differ between versions.
 
 A fingerprint is an invertible Bloom lookup sketch: every paragraph's digest
-is combined by exclusive-or into three of its cells.  The cells of two
-versions combine to a sketch of the paragraphs that only one of them has,
-since shared ones cancel out, and peeling recovers those: a cell that holds a
-single digest names it, and taking it out of its other cells frees more.
-Where a sketch holds too many to peel, digests are dealt to as many sketches of
-the same size as their number needs, and those of one that fails again to more.
-
-Everything is built-in expressions on arrays; a null text is empty.
+is combined by exclusive-or into one cell of each of the sketch's three groups.
+The cells of two versions combine to a sketch of the paragraphs that only one of
+them has, since shared ones cancel out, and peeling recovers those: a cell that
+holds a single digest names it, and taking it out of its other cells frees more.
+Versions whose sketch cannot be peeled are compared again by a larger one.
+
+Texts are cut and digested by array expressions.  Cells of compared versions are
+rows, one for each that is in use: they are combined by grouping, so a sketch
+may have any size and costs no more than its digests.  A null text is empty;
+equal paragraphs of one text count as often as they occur.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Cells of each of a sketch's three groups, a power of two.
+from eventflow.llm.storage import saved
+
+#: Cells of each of the three groups of a written fingerprint, a power of two.
 GROUP = 8
 #: Paragraphs end with a line or sentence.
 END = r"\n|(?<=[.!?…]) +|(?<=[。！？])"
@@ -24,10 +30,10 @@ END = r"\n|(?<=[.!?…]) +|(?<=[。！？])"
 #: by the WINDOW characters before it: text alone decides, in any script, so an
 #: edit moves no cut but those it touches.
 LONG, SPACING, WINDOW = 600, 64, 8
-#: Digests that each further sketch is meant for.
-PER_SKETCH = 10
-#: Rounds of peeling; what few sketches need more is dealt to others.
-ROUNDS = 8
+#: Each larger sketch has this many times the cells of the one before.
+GROWTH = 4
+#: Times that each group is peeled before a sketch counts as too small.
+ROUNDS = 3
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -64,100 +70,93 @@ def sketch(digests: Column) -> Column:
         return F.struct(F.aggregate(own, zero, lambda cell, d: cell.bitwiseXOR(d)).alias("digests"),
                         F.aggregate(own, zero, lambda cell, d: cell.bitwiseXOR(_check(d))).alias("checks"))
 
-    def group(known: Column, shift: int) -> Column:
+    def group(shift: int) -> Column:
         places = F.array(*(F.lit(i << shift).cast("long") for i in range(GROUP)))
         return F.transform(F.transform(places, lambda place: F.filter(
-            known, lambda d: d.bitwiseAND(GROUP - 1 << shift) == place)), folded)
-
-    # An array of one, so that ``digests`` is worked out once.
-    return F.transform(F.array(digests), lambda known: F.concat(group(known, 0), group(known, 3), group(known, 6)))[0]
+            digests, lambda d: d.bitwiseAND(GROUP - 1 << shift) == place)), folded)
 
+    return F.concat(group(0), group(3), group(6))
 
-def subtracted(a: Column, b: Column) -> Column:
-    """Cells of what only one of two sketches has."""
-    return F.zip_with(a, b, lambda x, y: F.struct(x["digests"].bitwiseXOR(y["digests"]).alias("digests"),
-                                                  x["checks"].bitwiseXOR(y["checks"]).alias("checks")))
-
-
-def peeled(cells: Column) -> Column:
-    """All digests in a sketch, or null if it holds too many to tell."""
-    none = F.expr("cast(array() as array<bigint>)")
 
-    def combined(digests: Column) -> Column:
-        return F.aggregate(digests, F.lit(0).cast("long"), lambda all_, d: all_.bitwiseXOR(d))
+def written(digests: Column) -> Column:
+    """The fingerprint of a text as text: the number of its paragraphs and the
+    cells of their digests in hex."""
+    return F.concat(F.size(digests).cast("string"), F.lit(":"), F.array_join(F.transform(sketch(digests), lambda c: F.concat(
+        F.lpad(F.hex(c["digests"]), 16, "0"), F.lpad(F.hex(c["checks"]), 8, "0"))), ""))
 
-    def step(state: Column, _: Column) -> Column:
-        def state_of(cells: Column, pure: Column, more: bool) -> Column:
-            return F.struct(cells.alias("cells"), F.concat(state["found"], pure).alias("found"), F.lit(more).alias("more"))
 
-        def without(pure: Column) -> Column:
-            # Each group holds every digest, so its cells tell whether these are all.
-            every = combined(F.transform(F.slice(state["cells"], 1, GROUP), lambda c: c["digests"]))
-            return (F.when(F.size(pure) == 0, state_of(state["cells"], pure, False))
-                    .when(combined(pure) == every, state_of(F.slice(state["cells"], 1, 0), pure, False))
-                    .otherwise(state_of(subtracted(state["cells"], sketch(pure)), pure, True)))
+def _combined(cells: DataFrame) -> DataFrame:
+    """One row for each cell in use; what occurs twice in it cancels out."""
+    return cells.groupBy("pair", "size", "place").agg(F.bit_xor("digest").alias("digest"), F.bit_xor("check").alias("check")).where(
+        "digest != 0 or check != 0")
 
-        pure = F.array_distinct(F.transform(
-            F.filter(state["cells"], lambda c: (c["digests"] != 0) & (_check(c["digests"]) == c["checks"])),
-            lambda c: c["digests"]))
-        return F.when(state["more"], F.transform(F.array(pure), without)[0]).otherwise(state)
 
-    start = F.struct(cells.alias("cells"), none.alias("found"), F.lit(True).alias("more"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda end: F.when(
-        ~F.exists(end["cells"], lambda c: (c["digests"] != 0) | (c["checks"] != 0)), end["found"]))
+def _cell(digest: Column, group: int, turn: int) -> Column:
+    """The place of a digest in a group; each turn uses other places."""
+    bits = F.shiftright(F.xxhash64(digest, F.lit(turn)), 20 * group)
+    return F.lit(group) * F.col("size") + F.pmod(bits, F.col("size"))
 
 
-def fingerprint(text: Column) -> Column:
-    """(digests, cells) of a text: its paragraphs' digests and their sketch."""
-    return F.transform(F.array(paragraph_digests(F.coalesce(text, F.lit("")))), lambda own: F.struct(
-        own.alias("digests"), sketch(own).alias("cells")))[0]
+def peeled(pairs: DataFrame, turn: int) -> DataFrame:
+    """What the sketches of two versions tell of their difference: rows (pair,
+    digest, found), where those not found are left in cells that hold several.
 
+    ``pairs`` (pair, size, digests) has the digests of both versions and the
+    number of cells in each group."""
+    digests = pairs.repartition("pair").select("pair", "size", F.explode("digests").alias("digest"))
+    digests = digests.withColumn("check", _check(F.col("digest")))
 
-def differing(a: Column, b: Column) -> Column:
-    """Digests that only one of two fingerprinted versions has.
+    def row(place: Column) -> Column:
+        return F.struct(place.alias("place"), F.col("digest"), F.col("check"))
 
-    Their sketches tell, if few paragraphs differ.  Otherwise both versions'
-    digests are dealt by ranges to as many sketches as it takes, and those of a
-    range whose sketch fails again to four more by other bits."""
-    def ranges(known: Column) -> Column:
-        def start(number: Column) -> Column:
-            at = number * PER_SKETCH  # a digest that both have stays in one range
-            return F.least(at + F.when(F.get(known, at) == F.get(known, at - 1), 1).otherwise(0), F.size(known)) + 1
+    cells = _combined(digests.select("pair", "size", F.explode(F.array(
+        *(row(_cell(F.col("digest"), group, turn)) for group in range(3)))).alias("cell")).select("pair", "size", "cell.*"))
+    found = F.col("digest").bitwiseOR(-1 << 63)  # a place of its own, below those of cells
+    for group in [*range(3)] * ROUNDS:
+        # One group at a time, as a digest may be alone in its cells of several.
+        alone = (F.col("place") >= F.col("size") * group) & (F.col("place") < F.col("size") * (group + 1)) & (
+            _check(F.col("digest")) == F.col("check"))
+        others = (row(_cell(F.col("digest"), other, turn)) for other in range(3) if other != group)
+        cells = _combined(cells.select("pair", "size", F.explode(
+            F.when(alone, F.array(row(found), *others)).otherwise(F.array(row(F.col("place"))))).alias("cell")).select("pair", "size", "cell.*"))
+    return cells.select("pair", "digest", (F.col("place") < 0).alias("found"))
 
-        last = F.floor((F.size(known) - 1) / PER_SKETCH).cast("int")
-        return F.transform(F.sequence(F.lit(0), last), lambda n: F.slice(known, start(n), start(n + 1) - start(n)))
 
-    def again(known: Column) -> Column:
-        parts = F.array(*(F.lit(i << 40).cast("long") for i in range(4)))
-        return F.flatten(F.transform(parts, lambda part: F.transform(
-            F.array(F.filter(known, lambda d: d.bitwiseAND(3 << 40) == part)),
-            lambda own: F.coalesce(peeled(sketch(own)), F.filter(own, lambda d: F.size(F.array_remove(own, d)) == F.size(own) - 1)))[0]))
+def differing(pairs: DataFrame, summary: Column | None = None) -> DataFrame:
+    """(pair, differing): the digests that only one of two versions has, or
+    another ``summary`` of the column ``digest``; no row where none differs.
 
-    every = F.sort_array(F.concat(a["digests"], b["digests"]))
-    retried = F.flatten(F.transform(F.transform(F.array(every), ranges)[0], lambda some: F.coalesce(peeled(sketch(some)), again(some))))
-    return F.coalesce(peeled(subtracted(a["cells"], b["cells"])), retried)
+    ``pairs`` (pair, a, b) has a unique id and the digests of both versions,
+    and is read once for each size of sketch.  The first has as many cells in
+    each group as the versions have paragraphs; few pairs need a larger one."""
+    summary = F.collect_list("digest") if summary is None else summary
+    turn, size, told = 0, F.size("a") + F.size("b"), []
+    while True:
+        sized = pairs.select("pair", (size.cast("long") * GROWTH ** turn).alias("size"), F.concat("a", "b").alias("digests"))
+        result = saved(peeled(sized, turn).groupBy("pair").agg(summary.alias("differing"), F.every("found").alias("all_found")))
+        told.append(result.where("all_found").select("pair", "differing"))
+        failed = result.where("not all_found").select("pair")
+        if failed.isEmpty():
+            return reduce(DataFrame.union, told)
+        pairs, turn = pairs.join(failed, "pair", "left_semi"), turn + 1
 
 
 def likeness(a: Column, b: Column, different: Column) -> Column:
-    """Share of all paragraphs that two fingerprinted versions have in common;
-    1 if neither has any."""
-    total = F.size(a["digests"]) + F.size(b["digests"])
-    return F.coalesce(F.try_divide(total - F.size(different), total + F.size(different)), F.lit(1.0))
-
-
-def written(fingerprint: Column) -> Column:
-    """A fingerprint as text: the number of paragraphs and the cells in hex."""
-    return F.concat(F.size(fingerprint["digests"]).cast("string"), F.lit(":"), F.array_join(F.transform(fingerprint["cells"], lambda c: F.concat(
-        F.lpad(F.hex(c["digests"]), 16, "0"), F.lpad(F.hex(c["checks"]), 8, "0"))), ""))
+    """Share of all paragraphs that two versions, given by their digests, have
+    in common if ``different`` of them are in one only; 1 if neither has any."""
+    total = F.size(a) + F.size(b)
+    return F.coalesce(F.try_divide(total - different, total + different), F.lit(1.0))
 
 
 def compared(versions: DataFrame) -> DataFrame:
     """``versions`` (old, new, ...) with the fingerprints of both texts, as
     ``fingerprint`` and ``new_fingerprint``, the digests of the paragraphs
-    that only one of them has, ``differing``, and their ``likeness``."""
+    that only one of them has, ``differing``, and their ``likeness``.  Columns
+    of those names are replaced; repeated rows stay."""
     own = [F.col(f"`{c}`") for c in versions.columns if c not in ("fingerprint", "new_fingerprint", "differing", "likeness")]
-    rows = versions.select(*own, fingerprint(F.col("old")).alias("_a"), fingerprint(F.col("new")).alias("_b"))
-    a, b = F.col("_a"), F.col("_b")
-    rows = rows.withColumn("_not", differing(a, b))
-    return rows.select(*own, written(a).alias("fingerprint"), written(b).alias("new_fingerprint"), F.col("_not").alias("differing"),
-                       likeness(a, b, F.col("_not")).alias("likeness"))
+    rows = saved(versions.select(F.struct(*own).alias("own"), F.monotonically_increasing_id().alias("pair"), *(
+        paragraph_digests(F.coalesce(text, F.lit(""))).alias(name) for text, name in ((F.col("old"), "a"), (F.col("new"), "b")))))
+    none = F.expr("cast(array() as array<bigint>)")
+    rows = rows.join(differing(rows.select("pair", "a", "b")), "pair", "left").withColumn("differing", F.coalesce("differing", none))
+    return rows.select("own.*", written(F.col("a")).alias("fingerprint"), written(F.col("b")).alias("new_fingerprint"), "differing",
+                       likeness(F.col("a"), F.col("b"), F.size("differing")).alias("likeness"))
