@@ -30,10 +30,9 @@ END = r"\n|(?<=[.!?…]) +|(?<=[。！？])"
 #: by the WINDOW characters before it: text alone decides, in any script, so an
 #: edit moves no cut but those it touches.
 LONG, SPACING, WINDOW = 600, 64, 8
-#: Each larger sketch has this many times the cells of the one before.
-GROWTH = 4
-#: Times that each group is peeled before a sketch counts as too small.
-ROUNDS = 3
+#: Cells in each group of the first sketch for every paragraph that versions
+#: have; each larger one has as many times the cells of the one before.
+GROWTH = 8
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -42,7 +41,7 @@ def paragraph_digests(text: Column) -> Column:
     def cut_on(part: Column) -> Column:
         def marked(all_: Column) -> Column:
             return F.transform(all_, lambda c, i: F.when((i >= WINDOW - 1) & (F.pmod(F.xxhash64(
-                F.slice(all_, i - (WINDOW - 2), F.lit(WINDOW))), F.lit(SPACING)) == 0), F.concat(c, F.lit("\n"))).otherwise(c))
+                *(F.get(all_, i - back) for back in range(WINDOW))), F.lit(SPACING)) == 0), F.concat(c, F.lit("\n"))).otherwise(c))
 
         return F.split(F.array_join(F.transform(F.array(F.split(part, "")), marked)[0], ""), "\n")
 
@@ -51,9 +50,14 @@ def paragraph_digests(text: Column) -> Column:
     digests = F.sort_array(F.transform(F.array_remove(cut, ""), lambda part: F.xxhash64(part)))
 
     def numbered(all_: Column) -> Column:
-        return F.when(F.size(F.array_distinct(all_)) == F.size(all_), all_).otherwise(
-            F.transform(all_, lambda d, i: F.when(i + 1 == F.array_position(all_, d), d).otherwise(
-                F.xxhash64(d, i - F.array_position(all_, d)))))
+        """Equal digests lie side by side, so each run of them is numbered."""
+        def run(starts: Column) -> Column:
+            return F.flatten(F.transform(starts, lambda start, i: F.transform(
+                F.sequence(F.lit(0), F.coalesce(F.get(starts, i + 1), F.size(all_) + 1) - start - 1),
+                lambda copy: F.when(copy == 0, F.get(all_, start - 1)).otherwise(F.xxhash64(F.get(all_, start - 1), copy)))))
+
+        starts = F.filter(F.sequence(F.lit(1), F.size(all_)), lambda at: (at == 1) | (F.get(all_, at - 1) != F.get(all_, at - 2)))
+        return F.when(F.size(F.array_distinct(all_)) == F.size(all_), all_).otherwise(F.transform(F.array(starts), run)[0])
 
     return F.transform(F.array(digests), numbered)[0]  # sorted once
 
@@ -112,8 +116,8 @@ def peeled(pairs: DataFrame, turn: int) -> DataFrame:
     cells = _combined(digests.select("pair", "size", F.explode(F.array(
         *(row(_cell(F.col("digest"), group, turn)) for group in range(3)))).alias("cell")).select("pair", "size", "cell.*"))
     found = F.col("digest").bitwiseOR(-1 << 63)  # a place of its own, below those of cells
-    for group in [*range(3)] * ROUNDS:
-        # One group at a time, as a digest may be alone in its cells of several.
+    for group in range(3):
+        # One group after another, as a digest may be alone in its cells of several.
         alone = (F.col("place") >= F.col("size") * group) & (F.col("place") < F.col("size") * (group + 1)) & (
             _check(F.col("digest")) == F.col("check"))
         others = (row(_cell(F.col("digest"), other, turn)) for other in range(3) if other != group)
@@ -127,12 +131,11 @@ def differing(pairs: DataFrame, summary: Column | None = None) -> DataFrame:
     another ``summary`` of the column ``digest``; no row where none differs.
 
     ``pairs`` (pair, a, b) has a unique id and the digests of both versions,
-    and is read once for each size of sketch.  The first has as many cells in
-    each group as the versions have paragraphs; few pairs need a larger one."""
+    and is read once for each size of sketch.  Few pairs need a second one."""
     summary = F.collect_list("digest") if summary is None else summary
     turn, size, told = 0, F.size("a") + F.size("b"), []
     while True:
-        sized = pairs.select("pair", (size.cast("long") * GROWTH ** turn).alias("size"), F.concat("a", "b").alias("digests"))
+        sized = pairs.select("pair", (size.cast("long") * GROWTH ** (turn + 1)).alias("size"), F.concat("a", "b").alias("digests"))
         result = saved(peeled(sized, turn).groupBy("pair").agg(summary.alias("differing"), F.every("found").alias("all_found")))
         told.append(result.where("all_found").select("pair", "differing"))
         failed = result.where("not all_found").select("pair")
