@@ -20,11 +20,12 @@ from eventflow.plans import (
     quality,
     repair,
     state,
+    unified,
 )
 from eventflow.plans.reference_sql import reference_sql
 
 TABLES = ("order_messages", "archived_event_lines", "order_state", "checkpoint_offsets")
-MODULES = (quality, orders, lateness, log, approx, state, archive, outputs, publish, ledger)
+MODULES = (quality, orders, lateness, log, approx, state, archive, outputs, publish, ledger, unified)
 SQL = reference_sql()
 
 
