@@ -75,7 +75,6 @@ _FLAT_OBJECT = r"\A\s*\{[^{}]*\}\s*\z"
 # ISO-8601 instants accepted as event times: date, 'T' or space, time with up
 # to six fraction digits, and an optional zone of 'Z' or +hh:mm / -hh:mm.
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # Writing event times back: UTC, all six fraction digits.
 WIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
@@ -90,7 +89,9 @@ def parse_instant(text: Column) -> Column:
     """ISO-8601 text to a TIMESTAMP instant; anything else, or an impossible
     date, gives NULL.  Text without a zone is read as UTC whatever the session
     time zone is."""
-    zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    # In text of this form, only a zone can end in Z or have a sign sixth from the end.
+    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(ISO_INSTANT), zoned.try_cast("timestamp"))
 
 

@@ -36,6 +36,7 @@ def batch_schedule(messages: DataFrame, trigger_seconds: int = 30, delay_seconds
         F.count(F.col(time_col)).alias("events"),
         F.max(F.col(time_col)).alias("max_event_time"),
     ).withColumn("_block", F.floor(F.col("batch") / BLOCK))
+    per_batch = computed_once(per_batch)  # both levels read it, and messages are decoded for it
     earlier_in_block = Window.partitionBy("_block").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     per_batch = per_batch.withColumn("_prefix", F.max("max_event_time").over(earlier_in_block))
     blocks = per_batch.groupBy("_block").agg(F.max("max_event_time").alias("_block_max"))

@@ -80,3 +80,13 @@ def test_delay_sweep_agrees_with_late_events(spark):
     assert sweep[600] == lateness.late_events(spark, path).count()
     delays = sorted(sweep)
     assert [sweep[d] for d in delays] == sorted((sweep[d] for d in delays), reverse=True)
+
+
+def test_schedule_reads_the_messages_once(spark):
+    from eventflow.operators.watermark import batch_schedule
+
+    # Made-up messages, ten a trigger; the column that holds their time would show up in a plan that reads them again.
+    messages = spark.range(100).selectExpr("timestamp_seconds(id * 3) AS timestamp", "timestamp_seconds(id * 3 - 5) AS event_time")
+    schedule = batch_schedule(messages)
+    assert "Range" not in schedule._jdf.queryExecution().optimizedPlan().toString()
+    assert schedule.count() == 10
