@@ -83,8 +83,8 @@ class DatedTable:
         order = [c for c in rows.columns if c != "date"]
         placed = (rows.join(slots, F.col("date").eqNullSafe(F.col("_date")))
                   .withColumn("_file", F.col("_first") + F.pmod(F.xxhash64(*order), F.col("_n")).cast("int")))
-        # Each file's rows meet in one task, and a task with several writes them one by one.
-        (placed.repartition(first, "_file").sortWithinPartitions("_file", *order[:2]).drop("_date", "_first", "_n", "_file")
+        # Each file has a task of its own, which so never sorts more than one file's rows.
+        (placed.repartitionById(first, F.col("_file")).sortWithinPartitions("date", *order[:2]).drop("_date", "_first", "_n", "_file")
          .write.partitionBy("date").parquet(folder))
         dates = self.spark.createDataFrame([(date, folder, n, closed) for date, n in files.items()], LIST_SCHEMA)
         kept = self.replaced().join(dates.select(F.col("date").alias("_date")), F.col("date").eqNullSafe(F.col("_date")), "left_anti")

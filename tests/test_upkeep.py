@@ -84,3 +84,15 @@ def test_null_keys_and_rounding_are_no_difference(spark, tmp_path):
     found = correct_table(table, "customer_value", right, DAY + dt.timedelta(minutes=5))
     assert rows(found) == [("customer_value", DAY, "c", "replaced")]
     assert rows(table.read()) == rows(right)
+
+
+def test_each_file_of_a_date_has_its_own_task(spark, tmp_path):
+    # Made-up counts per window: one day in eight files.
+    day = dt.date(2026, 3, 1)
+    rows = spark.range(4000).selectExpr(
+        "timestamp_seconds(1772323200 + id * 20) AS window_start", "timestamp_seconds(1772323500 + id * 20) AS window_end",
+        "id AS cancelled_count", "DATE '2026-03-01' AS date")
+    rows.write.partitionBy("date").parquet(str(tmp_path / "stream"))
+    table = DatedTable(spark, str(tmp_path / "table"), CANCELLED_ORDERS_SCHEMA, str(tmp_path / "stream"))
+    table.replace(rows, {day: 8}, dt.datetime(2026, 3, 3))
+    assert [(r["rows"], r["files"]) for r in table.files().collect()] == [(4000, 8)]
