@@ -14,6 +14,8 @@ from eventflow.sources.versions import DatedTable, files_for
 WINDOW_KEY = {"latest_orders": "order_id", "customer_value": "customer_id", "cancelled_orders": None}
 RELATIVE = 1e-9
 TARGET_BYTES = 128 << 20
+#: Most rows of a file of corrected data; the task that writes it sorts them.
+FILE_ROWS = 1_000_000
 
 
 def same_value(a, b, kind: str):
@@ -43,9 +45,15 @@ def correct_table(table: DatedTable, name: str, right: DataFrame, closed) -> Dat
     Only dates with a difference are written again, as whole dates."""
     right = right.where(F.col("window_end") <= F.lit(closed))
     found = changes(table.read(), right, WINDOW_KEY[name]).checkpoint()
-    days = found.select("date").distinct().collect()  # a window's rows all lie in its day's folder
-    size = {r["date"]: r["bytes"] for r in table.files().collect()} if days else {}
-    table.replace(right, {r["date"]: 1 + size.get(r["date"], 0) // TARGET_BYTES for r in days}, closed)
+    # A window's rows all lie in its day's folder.
+    days = found.groupBy("date").agg(F.count_if(F.col("change") == "added").alias("added")).collect()
+    held = {r["date"]: (r["rows"], r["bytes"]) for r in table.files().collect()} if days else {}
+
+    def files(date, added: int) -> int:
+        rows, size = held.get(date, (0, 0))
+        return 1 + max(size // TARGET_BYTES, (rows + added) // FILE_ROWS)
+
+    table.replace(right, {date: files(date, added) for date, added in days}, closed)
     return found.select(F.lit(name).alias("table"), "window_start", "id", "change")
 
 

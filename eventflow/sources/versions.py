@@ -53,13 +53,14 @@ class DatedTable:
 
     def read(self, *extra: Column) -> DataFrame:
         """The table's rows as they stand, with ``extra`` columns of the scan."""
-        dates = self.replaced().select(F.col("date").alias("_date"), "folder", "closed")
+        # Few rows, sent to the table's: those of a day never meet in one task.
+        dates = F.broadcast(self.replaced().select(F.col("date").alias("_date"), "folder", "closed"))
         same = F.col("date").eqNullSafe(F.col("_date"))
         rows = (self.spark.read.schema(self.schema).parquet(self.stream).select("*", *extra).join(dates, same, "left")
                 .where(F.col("closed").isNull() | (F.col("window_end") > F.col("closed"))).drop(*dates.columns))
         for (folder,) in dates.select("folder").distinct().collect():  # one for each change of the table
             part = self.spark.read.schema(self.schema).parquet(folder).select("*", *extra)
-            rows = rows.unionByName(part.join(dates.where(F.col("folder") == F.lit(folder)), same, "left_semi"))
+            rows = rows.unionByName(part.join(F.broadcast(dates.where(F.col("folder") == F.lit(folder))), same, "left_semi"))
         return rows
 
     def files(self) -> DataFrame:
@@ -81,7 +82,7 @@ class DatedTable:
             first += n
         slots = self.spark.createDataFrame(slots, "_date DATE, _first INT, _n INT")
         order = [c for c in rows.columns if c != "date"]
-        placed = (rows.join(slots, F.col("date").eqNullSafe(F.col("_date")))
+        placed = (rows.join(F.broadcast(slots), F.col("date").eqNullSafe(F.col("_date")))
                   .withColumn("_file", F.col("_first") + F.pmod(F.xxhash64(*order), F.col("_n")).cast("int")))
         # Each file has a task of its own, which so never sorts more than one file's rows.
         (placed.repartitionById(first, F.col("_file")).sortWithinPartitions("date", *order[:2]).drop("_date", "_first", "_n", "_file")

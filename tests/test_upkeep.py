@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventflow.plans.upkeep import compact_table, correct_table
 from eventflow.sources.files import CANCELLED_ORDERS_SCHEMA, CUSTOMER_VALUE_SCHEMA
@@ -96,3 +97,16 @@ def test_each_file_of_a_date_has_its_own_task(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path / "table"), CANCELLED_ORDERS_SCHEMA, str(tmp_path / "stream"))
     table.replace(rows, {day: 8}, dt.datetime(2026, 3, 3))
     assert [(r["rows"], r["files"]) for r in table.files().collect()] == [(4000, 8)]
+
+
+def test_a_day_is_read_and_corrected_in_parts(spark, tmp_path, monkeypatch):
+    """No task holds a whole day, which may have most of the table's rows."""
+    stream = str(tmp_path / "stream")
+    spark.createDataFrame([window(5 * i, i) for i in range(200)], CANCELLED_ORDERS_SCHEMA).repartition(4).write.partitionBy("date").parquet(stream)
+    table = DatedTable(spark, str(tmp_path / "later"), CANCELLED_ORDERS_SCHEMA, stream)
+    assert table.read().select(F.spark_partition_id()).distinct().count() > 1
+    monkeypatch.setattr("eventflow.plans.upkeep.FILE_ROWS", 50, raising=False)
+    right = [window(5 * i, i + 1) for i in range(200)]
+    correct_table(table, "cancelled_orders", spark.createDataFrame(right, CANCELLED_ORDERS_SCHEMA), DAY + dt.timedelta(days=1))
+    assert rows(table.read()) == sorted(right, key=str)
+    assert table.files().first()["files"] > 1
